@@ -42,12 +42,15 @@ GUARD_KEYS = {
 }
 
 
-def _checked(df: DataFrame, spec: TableSpec) -> DataFrame:
+def _checked(df: DataFrame, spec: TableSpec, check: bool = True) -> DataFrame:
+    rows = df.select(*spec.names)
+    if not check:
+        return rows
     required = [c for c in spec.required if c not in spec.generated]
-    return enforce_not_null(df.select(*spec.names), required, spec.name)
+    return enforce_not_null(rows, required, spec.name)
 
 
-def dim_users(staging_events: DataFrame) -> DataFrame:
+def dim_users(staging_events: DataFrame, check: bool = True) -> DataFrame:
     """Distinct user attribute tuples from every event that has a user, on any page."""
     rows = (
         staging_events.where(F.col("userId").isNotNull())
@@ -60,20 +63,20 @@ def dim_users(staging_events: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    return _checked(rows, USERS)
+    return _checked(rows, USERS, check)
 
 
-def dim_song(staging_songs: DataFrame) -> DataFrame:
+def dim_song(staging_songs: DataFrame, check: bool = True) -> DataFrame:
     """Distinct song tuples with a song id; ``year`` narrowed to int."""
     rows = (
         staging_songs.where(F.col("song_id").isNotNull())
         .select("song_id", "title", "artist_id", F.col("year").cast("int").alias("year"), "duration")
         .distinct()
     )
-    return _checked(rows, SONG)
+    return _checked(rows, SONG, check)
 
 
-def dim_artist(staging_songs: DataFrame) -> DataFrame:
+def dim_artist(staging_songs: DataFrame, check: bool = True) -> DataFrame:
     """Distinct artist tuples with an artist id; nulls compare equal in ``distinct``."""
     rows = (
         staging_songs.where(F.col("artist_id").isNotNull())
@@ -86,10 +89,10 @@ def dim_artist(staging_songs: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    return _checked(rows, ARTIST)
+    return _checked(rows, ARTIST, check)
 
 
-def time_rows(start_times: DataFrame) -> DataFrame:
+def time_rows(start_times: DataFrame, check: bool = True) -> DataFrame:
     """Calendar parts of distinct ``start_time`` values, at whole-second precision."""
     t = epoch_ms_to_second(F.col("start_time"))
     rows = start_times.select(
@@ -101,10 +104,10 @@ def time_rows(start_times: DataFrame) -> DataFrame:
         year_part(t).alias("year"),
         weekday_part(t).alias("weekday"),
     )
-    return _checked(rows, TIME)
+    return _checked(rows, TIME, check)
 
 
-def dim_time(staging_events: DataFrame, ordered: bool = False) -> DataFrame:
+def dim_time(staging_events: DataFrame, ordered: bool = False, check: bool = True) -> DataFrame:
     """One row per distinct ``ts`` over all events, any page.
 
     With ``ordered=True`` the rows come range-partitioned and sorted by
@@ -116,7 +119,7 @@ def dim_time(staging_events: DataFrame, ordered: bool = False) -> DataFrame:
         distinct = ts.repartitionByRange("start_time").distinct().sortWithinPartitions("start_time")
     else:
         distinct = ts.distinct()
-    return time_rows(distinct)
+    return time_rows(distinct, check)
 
 
 def plays(staging_events: DataFrame) -> DataFrame:
@@ -203,12 +206,13 @@ def fact_songplay(
     match: str = "independent",
     guard: str = "session",
     id_start: int = 0,
+    check: bool = True,
 ) -> DataFrame:
     """The song-play fact, less the plays the reload guard says are already stored."""
     candidates = fact_candidates(staging_events, artist, song, match)
     if existing is not None:
         candidates = guard_against(candidates, existing, guard)
-    return _checked(with_surrogate_id(candidates, start=id_start), SONGPLAY)
+    return _checked(with_surrogate_id(candidates, start=id_start), SONGPLAY, check)
 
 
 def natural_key_merge(candidates: DataFrame, keys: Sequence[str] = ("user_id", "session_id", "start_time", "song_id", "artist_id")) -> DataFrame:
