@@ -24,17 +24,16 @@ def to_type(c: Column, source: DataType, target: DataType) -> Column:
     return c.cast(target)
 
 
-def coerce_to_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
+def coerce_to_schema(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Select ``spec``'s columns in order, converted to their declared types.
 
     ``insertInto`` matches by position, so selecting in spec order right
     before a write is what keeps a join's reordered columns from landing in
-    the wrong place.
+    the wrong place. Columns named in ``keep`` follow unchanged.
     """
     source = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(
-        [to_type(F.col(name), source[name], t).alias(name) for name, t in spec.columns]
-    )
+    converted = [to_type(F.col(name), source[name], t).alias(name) for name, t in spec.columns]
+    return df.select(*converted, *keep)
 
 
 def user_id_int(user_id: Column) -> Column:

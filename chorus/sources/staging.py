@@ -14,11 +14,13 @@ from chorus.functions.coerce import coerce_to_schema, user_id_int, whole_number
 from chorus.specs import STAGING_EVENTS, STAGING_SONGS
 
 
-def staging_events_from_log(listen_log: DataFrame) -> DataFrame:
-    """The first 18 log columns; ``userId`` '' becomes null and the rest integers."""
-    return coerce_to_schema(
-        listen_log.withColumn("userId", user_id_int(F.col("userId"))), STAGING_EVENTS
-    )
+def staging_events_from_log(listen_log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The first 18 log columns; ``userId`` '' becomes null and the rest integers.
+
+    Columns named in ``keep`` (such as ``log_file``) follow the staging columns.
+    """
+    typed = listen_log.withColumn("userId", user_id_int(F.col("userId")))
+    return coerce_to_schema(typed, STAGING_EVENTS, keep)
 
 
 def staging_songs_from_meta(song_meta: DataFrame) -> DataFrame:
