@@ -165,9 +165,16 @@ def pair_matches(play_rows: DataFrame, artist: DataFrame, song: DataFrame, match
 
 
 def fact_candidates(
-    staging_events: DataFrame, artist: DataFrame, song: DataFrame, match: str = "independent"
+    staging_events: DataFrame,
+    artist: DataFrame,
+    song: DataFrame,
+    match: str = "independent",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Fact rows before ids and checks: one row per play x matching artist row x song row."""
+    """Fact rows before ids and checks: one row per play x matching artist row x song row.
+
+    Event columns named in ``keep`` (such as ``log_file``) are carried along.
+    """
     play_rows = plays(staging_events)
     matched = play_rows.join(pair_matches(play_rows, artist, song, match), ["artist", "song"])
     return matched.select(
@@ -179,6 +186,7 @@ def fact_candidates(
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *keep,
     )
 
 
