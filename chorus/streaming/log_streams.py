@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -252,30 +252,35 @@ SESSION_STATE = StructType(
         StructField("plays", ArrayType(LongType())),
     ]
 )
-_WINDOW_COLUMNS = ["window_start", "window_end", "records", "plays"]
-
-
-def merge_windows(windows: pd.DataFrame, gap_ms: int = SESSION_GAP_MS) -> pd.DataFrame:
-    """Merge intervals (start, end, records, plays) whose gap is at most ``gap_ms``.
+def window_merger(gap_ms: int = SESSION_GAP_MS):
+    """A function merging intervals (start, end, records, plays) whose gap is at most ``gap_ms``.
 
     Adding records only shortens gaps, so windows only ever merge: merging
     the stored windows with the new records as one-point intervals gives the
-    same windows as sessionising all records at once.
+    same windows as sessionising all records at once. Built as a closure so
+    it travels to the Python workers by value.
     """
-    w = windows.sort_values(["window_start", "window_end"]).reset_index(drop=True)
-    reach = w["window_end"].cummax().shift(1)
-    opens = reach.isna() | ((w["window_start"] - reach) > gap_ms)
-    merged = w.assign(_g=opens.cumsum()).groupby("_g").agg(
-        window_start=("window_start", "min"),
-        window_end=("window_end", "max"),
-        records=("records", "sum"),
-        plays=("plays", "sum"),
-    )
-    return merged.reset_index(drop=True).astype("int64")
+
+    def merge(windows: pd.DataFrame) -> pd.DataFrame:
+        w = windows.sort_values(["window_start", "window_end"]).reset_index(drop=True)
+        reach = w["window_end"].cummax().shift(1)
+        opens = reach.isna() | ((w["window_start"] - reach) > gap_ms)
+        merged = w.assign(_g=opens.cumsum()).groupby("_g").agg(
+            window_start=("window_start", "min"),
+            window_end=("window_end", "max"),
+            records=("records", "sum"),
+            plays=("plays", "sum"),
+        )
+        return merged.reset_index(drop=True).astype("int64")
+
+    return merge
 
 
 def _session_update(gap_ms: int):
-    def update(key, batches, state: GroupState):
+    merge = window_merger(gap_ms)
+    columns = ["user_id", "version", "window_start", "window_end", "records", "plays"]
+
+    def update(key, batches, state):
         (user_id,) = key
         frames = [
             pd.DataFrame(
@@ -294,7 +299,7 @@ def _session_update(gap_ms: int):
             frames.append(
                 pd.DataFrame({"window_start": starts, "window_end": ends, "records": records, "plays": plays})
             )
-        merged = merge_windows(pd.concat(frames, ignore_index=True), gap_ms)
+        merged = merge(pd.concat(frames, ignore_index=True))
         version += 1
         state.update(
             (
@@ -305,7 +310,7 @@ def _session_update(gap_ms: int):
                 merged["plays"].tolist(),
             )
         )
-        yield merged.assign(user_id=int(user_id), version=version)[["user_id", "version", *_WINDOW_COLUMNS]]
+        yield merged.assign(user_id=int(user_id), version=version)[columns]
 
     return update
 
