@@ -121,26 +121,37 @@ def start_songplay_append(
     the same (user, session, start time); rows of one file never exclude
     each other. Earlier batches are read from the stored output, limited to
     batch ids below the current one, so a replayed batch sees what it saw
-    the first time.
+    the first time. The output is partitioned by start date and equal keys
+    share a date, so each batch reads only the stored dates it touches
+    rather than the whole history.
     """
     keys = list(star_ops.GUARD_KEYS["event"])
     spark = log.sparkSession
+    id_marks = out.rstrip("/") + "_ids"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         events = staging_events_from_log(batch, keep=("log_file",))
         candidates = star_ops.fact_candidates(events, artist, song, keep=("log_file",))
+        candidates = cut_lineage(candidates.withColumn("start_date", F.to_date("start_time")))
         first_file = candidates.groupBy(*keys).agg(F.min("log_file").alias("_first"))
         fresh = candidates.join(first_file, keys).where(F.col("log_file") == F.col("_first")).drop("_first")
         stored = _read_or_none(spark, out)
         top = None
         if stored is not None:
             earlier = stored.where(F.col("batch_id") < batch_id)
-            fresh = fresh.join(earlier.select(*keys), keys, "left_anti")
-            top = earlier.agg(F.max("songplay_id")).first()[0]
+            dates = [r.start_date for r in candidates.select("start_date").distinct().collect()]
+            touched = earlier.where(F.col("start_date").isin(dates)).select(*keys, "start_date")
+            fresh = fresh.join(touched, [*keys, "start_date"], "left_anti")
+        marks = _read_or_none(spark, id_marks)
+        if marks is not None:
+            top = marks.where(F.col("batch_id") < batch_id).agg(F.max("top_id")).first()[0]
         rows = star_ops.with_surrogate_id(fresh, start=0 if top is None else top + 1)
-        rows.select("songplay_id", *[c for c in rows.columns if c != "songplay_id"]).write.mode(
-            "overwrite"
-        ).parquet(_batch_folder(out, batch_id))
+        target = _batch_folder(out, batch_id)
+        rows.select(*SONGPLAY.names, "start_date").write.mode("overwrite").partitionBy("start_date").parquet(target)
+        written = _read_or_none(spark, target)
+        top_written = None if written is None else written.agg(F.max("songplay_id")).first()[0]
+        mark = spark.createDataFrame([(top_written,)], "top_id BIGINT")
+        mark.write.mode("overwrite").parquet(_batch_folder(id_marks, batch_id))
 
     writer = log.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
