@@ -48,14 +48,16 @@ def weighted_pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-8,
     block: int = 10,
     max_iterations: int = 1000,
 ) -> DataFrame:
     """PageRank of ``nodes(node)`` over ``edges(src, dst, weight)``; ``node, rank`` summing to 1.
 
     Iterates until no node's value changes by more than ``tolerance``
-    relative between the last two iterations of a block.
+    relative between the last two iterations of a block. The iterates rise
+    monotonically to the fixed point at rate ``damping``, so the remaining
+    relative error is at most about ``tolerance / (1 - damping)``.
     """
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     transition = cut_lineage(
