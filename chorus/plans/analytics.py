@@ -1,4 +1,4 @@
-"""Listening analytics jobs over the delivered tables, with reference SQL."""
+"""Listening analytics jobs over the delivered tables, each also stated in SQL."""
 
 from __future__ import annotations
 

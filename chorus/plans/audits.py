@@ -1,4 +1,4 @@
-"""Data-quality audits of the star tables and the raw log, with reference SQL."""
+"""Data-quality audits of the star tables and the raw log, each also stated in SQL."""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@
 Each job reads ``listen_log`` and ``song_meta`` from ``data_dir``, converts
 them to staging rows and returns one builder's result. The ``*_SQL``
 constants state the same results in plain SQL over the delivered tables and
-serve as reference answers in the tests.
+give the tests an independent answer to compare with.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Analytics jobs against their reference SQL."""
+"""Analytics jobs against the same results stated in SQL."""
 
 from __future__ import annotations
 

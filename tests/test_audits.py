@@ -1,4 +1,4 @@
-"""Audits and log-hygiene jobs against their reference SQL."""
+"""Audits and log-hygiene jobs against the same results stated in SQL."""
 
 from __future__ import annotations
 

@@ -17,7 +17,7 @@ SCALE = "sf0.001"
 
 @pytest.fixture(scope="module")
 def expected(spark):
-    """Row counts of one load, from the reference SQL of each builder."""
+    """Row counts of one load, from the SQL statement of each builder."""
     folder = data_dir(SCALE)
 
     def n(sql):

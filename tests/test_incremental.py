@@ -1,4 +1,4 @@
-"""Incremental loads, merges, histories and sessions against reference SQL."""
+"""Incremental loads, merges, histories and sessions against the same results stated in SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Star builders against their reference SQL on the delivered tables."""
+"""Star builders against the same results stated in SQL, on the delivered tables."""
 
 from __future__ import annotations
 
