@@ -30,24 +30,37 @@ def time_bucket(ts: Column, width_ms: int = HOUR_MS) -> Column:
     return F.floor(ts / F.lit(width_ms)).cast("long")
 
 
+def _bucketed(df: DataFrame, bucket: Column | str) -> tuple[DataFrame, bool]:
+    """``df`` with a ``_bucket`` column, and whether the caller already had one."""
+    if isinstance(bucket, str):
+        return df.withColumnRenamed(bucket, "_bucket"), True
+    return df.withColumn("_bucket", bucket), False
+
+
+def _unbucketed(df: DataFrame, bucket: Column | str, kept: bool) -> DataFrame:
+    return df.withColumnRenamed("_bucket", bucket) if kept else df.drop("_bucket")
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     values: Sequence[str],
-    bucket: Column,
+    bucket: Column | str,
     name: str = "prev",
 ) -> DataFrame:
     """Add struct ``name`` holding ``values`` of the preceding row in ``order`` within ``keys``.
 
     ``bucket`` must not decrease along ``order``. The first row of a bucket
     takes the last row of the nearest earlier bucket of the same key; the
-    first row of a key gets null.
+    first row of a key gets null. Given the name of an existing bucket
+    column, the result keeps it and stays partitioned by (keys, bucket), so
+    a following scan over the same buckets needs no new shuffle.
     """
     keys = list(keys)
     order = list(order)
     row = F.struct(*[F.col(v).alias(v) for v in values])
-    b = df.withColumn("_bucket", bucket)
+    b, kept = _bucketed(df, bucket)
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     b = b.withColumn("_lag", F.lag(row).over(in_bucket))
 
@@ -58,7 +71,8 @@ def with_previous(
     carry = last.select(*keys, "_bucket", F.lag("_last.v").over(across).alias("_carry"))
 
     joined = b.join(carry, keys + ["_bucket"], "left")
-    return joined.withColumn(name, F.coalesce("_lag", "_carry")).drop("_lag", "_carry", "_bucket")
+    out = joined.withColumn(name, F.coalesce("_lag", "_carry")).drop("_lag", "_carry")
+    return _unbucketed(out, bucket, kept)
 
 
 def carry_max(
@@ -66,12 +80,13 @@ def carry_max(
     keys: Sequence[str],
     order: Sequence[str],
     value: Column,
-    bucket: Column,
+    bucket: Column | str,
     name: str,
 ) -> DataFrame:
     """Add ``name``: the maximum of ``value`` over all rows at or before this one (peers included)."""
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket).withColumn("_value", value)
+    b, kept = _bucketed(df, bucket)
+    b = b.withColumn("_value", value)
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     b = b.withColumn("_running", F.max("_value").over(in_bucket))
 
@@ -80,9 +95,8 @@ def carry_max(
     before = per_bucket.select(*keys, "_bucket", F.max("_bucket_max").over(earlier).alias("_before"))
 
     joined = b.join(before, keys + ["_bucket"], "left")
-    return joined.withColumn(name, F.greatest("_running", "_before")).drop(
-        "_bucket", "_value", "_running", "_before"
-    )
+    out = joined.withColumn(name, F.greatest("_running", "_before")).drop("_value", "_running", "_before")
+    return _unbucketed(out, bucket, kept)
 
 
 def gap_sessions(
@@ -97,12 +111,12 @@ def gap_sessions(
     A session opens at a key's first record and at every record more than
     ``gap_ms`` after the previous one; equal times share a session.
     """
-    bucket = time_bucket(F.col(ts), bucket_ms)
-    with_prev = with_previous(records, [key], [ts], [ts], bucket, name="_prev")
+    bucketed = records.withColumn("_hour", time_bucket(F.col(ts), bucket_ms))
+    with_prev = with_previous(bucketed, [key], [ts], [ts], "_hour", name="_prev")
     opens = F.col("_prev").isNull() | ((F.col(ts) - F.col(f"_prev.{ts}")) > F.lit(gap_ms))
     marked = with_prev.withColumn("_open", F.when(opens, F.col(ts)))
-    tagged = carry_max(marked, [key], [ts], F.col("_open"), time_bucket(F.col(ts), bucket_ms), "session_start")
-    return tagged.drop("_prev", "_open")
+    tagged = carry_max(marked, [key], [ts], F.col("_open"), "_hour", "session_start")
+    return tagged.drop("_prev", "_open", "_hour")
 
 
 def user_session_windows(known: DataFrame, gap_ms: int = SESSION_GAP_MS, is_play: Column | None = None) -> DataFrame:
@@ -133,12 +147,11 @@ def level_periods(known: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     Output: ``user_id, level, valid_from, valid_to, is_current, records``.
     The lead to the next period runs over periods, a handful per user.
     """
-    rows = known.select("user_id", "ts", "level")
-    bucket = time_bucket(F.col("ts"), bucket_ms)
-    with_prev = with_previous(rows, ["user_id"], ["ts", "level"], ["level"], bucket, name="_prev")
+    rows = known.select("user_id", "ts", "level", time_bucket(F.col("ts"), bucket_ms).alias("_hour"))
+    with_prev = with_previous(rows, ["user_id"], ["ts", "level"], ["level"], "_hour", name="_prev")
     opens = F.col("_prev").isNull() | (F.col("_prev.level") != F.col("level"))
     marked = with_prev.withColumn("_open", F.when(opens, F.struct("ts", "level")))
-    tagged = carry_max(marked, ["user_id"], ["ts", "level"], F.col("_open"), bucket, "_period")
+    tagged = carry_max(marked, ["user_id"], ["ts", "level"], F.col("_open"), "_hour", "_period")
     periods = tagged.groupBy("user_id", "_period").agg(F.count(F.lit(1)).alias("records"))
     nxt = Window.partitionBy("user_id").orderBy("_period")
     with_next = periods.withColumn("_next_ms", F.lead("_period.ts").over(nxt))
