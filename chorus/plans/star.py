@@ -102,22 +102,6 @@ def staging_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     )
 
 
-def star_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Staging, dimension and fact frames of one data folder, all lazy."""
-    events, songs = staging_inputs(spark, data_dir)
-    artist = ops.dim_artist(songs)
-    song = ops.dim_song(songs)
-    return {
-        "staging_events": events,
-        "staging_songs": songs,
-        "users": ops.dim_users(events),
-        "song": song,
-        "artist": artist,
-        "time": ops.dim_time(events),
-        "songplay": ops.fact_songplay(events, artist, song),
-    }
-
-
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users dimension: every distinct (id, names, gender, level) tuple with a user."""
     events, _ = staging_inputs(spark, data_dir)
