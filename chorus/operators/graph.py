@@ -54,10 +54,11 @@ def weighted_pagerank(
 ) -> DataFrame:
     """PageRank of ``nodes(node)`` over ``edges(src, dst, weight)``; ``node, rank`` summing to 1.
 
-    Iterates until no node's value changes by more than ``tolerance``
-    relative between the last two iterations of a block. The iterates rise
-    monotonically to the fixed point at rate ``damping``, so the remaining
-    relative error is at most about ``tolerance / (1 - damping)``.
+    Iterates in blocks, each cut off by one checkpoint, until no node's
+    value changed by more than ``tolerance`` (relative) over the last block.
+    The iterates rise monotonically to the fixed point at rate ``damping``,
+    so the remaining relative error is at most about
+    ``tolerance / (1 - damping)``.
     """
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     transition = cut_lineage(
@@ -76,16 +77,19 @@ def weighted_pagerank(
             "node", (F.lit(1.0) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x")
         )
 
+    x = cut_lineage(x)
     done = 0
     while done < max_iterations:
-        for _ in range(block - 1):
+        previous = x
+        for _ in range(block):
             x = step(x)
-        previous = cut_lineage(x)
-        x = cut_lineage(step(previous))
+        x = cut_lineage(x)
         done += block
+        # Values rise monotonically, so the change over a whole block bounds
+        # the change of its last step.
         change = (
             x.join(previous.withColumnRenamed("x", "_prev"), "node")
-            .agg(F.max(F.abs(F.col("x") - F.col("_prev")) / F.col("x")))
+            .agg(F.max((F.col("x") - F.col("_prev")) / F.col("x")))
             .first()[0]
         )
         if change is None or change <= tolerance:
