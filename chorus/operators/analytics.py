@@ -319,3 +319,48 @@ def weekly_retention(log: DataFrame) -> DataFrame:
     return active.join(cohort_size, "cohort_week").select(
         "cohort_week", "weeks_after", "active_users", "cohort_size"
     )
+
+
+def song_feedback(log: DataFrame) -> DataFrame:
+    """Thumbs up and down credited to the song last played before them in the same session.
+
+    Feedback records name no song, so each is given the latest play at or
+    before it in its (user, app session), ordered by (ts, itemInSession).
+    The carry runs as an ordered scan per (session, hour bucket), so a heavy
+    user's sessions do not gather in one task. Output: one row per
+    (artist, song) with feedback: plays, thumbs_up, thumbs_down.
+    """
+    from chorus.operators.sequence import carry_max, time_bucket
+
+    known = log.where(F.col("userId") != F.lit("")).select(
+        "userId", "sessionId", "ts", "itemInSession", "page", "artist", "song"
+    )
+    # Plays at the same (ts, item) are told apart by null-free text keys first.
+    play = F.when(
+        is_play(),
+        F.struct(
+            "ts",
+            "itemInSession",
+            F.coalesce("artist", F.lit("")).alias("artist_key"),
+            F.coalesce("song", F.lit("")).alias("song_key"),
+            "artist",
+            "song",
+        ),
+    )
+    tagged = carry_max(
+        known, ["userId", "sessionId"], ["ts", "itemInSession"], play, time_bucket(F.col("ts")), "_last_play"
+    )
+    feedback = tagged.where(F.col("page").isin("Thumbs Up", "Thumbs Down") & F.col("_last_play").isNotNull())
+    per_song = feedback.groupBy(
+        F.col("_last_play.artist").alias("artist"), F.col("_last_play.song").alias("song")
+    ).agg(
+        F.count_if(F.col("page") == F.lit("Thumbs Up")).alias("thumbs_up"),
+        F.count_if(F.col("page") == F.lit("Thumbs Down")).alias("thumbs_down"),
+    )
+    plays = log.where(is_play()).groupBy(
+        F.col("artist").alias("p_artist"), F.col("song").alias("p_song")
+    ).agg(F.count(F.lit(1)).alias("plays"))
+    same = F.col("artist").eqNullSafe(F.col("p_artist")) & F.col("song").eqNullSafe(F.col("p_song"))
+    return per_song.join(plays, same, "left").select(
+        "artist", "song", F.coalesce("plays", F.lit(0)).alias("plays"), "thumbs_up", "thumbs_down"
+    )

@@ -279,3 +279,29 @@ def repeat_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users of each first-week cohort in every later ISO week."""
     return ops.weekly_retention(listen_log(spark, data_dir))
+
+
+SONG_FEEDBACK_SQL = """
+WITH known AS (SELECT * FROM listen_log WHERE userId <> ''),
+carried AS (
+  SELECT page,
+         max(CASE WHEN page = 'NextSong' THEN {'ts': ts, 'item': itemInSession, 'artist_key': coalesce(artist, ''),
+                                               'song_key': coalesce(song, ''), 'artist': artist, 'song': song} END)
+           OVER (PARTITION BY userId, sessionId ORDER BY ts, itemInSession
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_play
+  FROM known),
+per_song AS (
+  SELECT last_play.artist AS artist, last_play.song AS song,
+         count(*) FILTER (WHERE page = 'Thumbs Up') AS thumbs_up,
+         count(*) FILTER (WHERE page = 'Thumbs Down') AS thumbs_down
+  FROM carried WHERE page IN ('Thumbs Up', 'Thumbs Down') AND last_play IS NOT NULL
+  GROUP BY 1, 2),
+plays AS (SELECT artist, song, count(*) AS plays FROM listen_log WHERE page = 'NextSong' GROUP BY ALL)
+SELECT p.artist, p.song, coalesce(q.plays, 0) AS plays, p.thumbs_up, p.thumbs_down
+FROM per_song p LEFT JOIN plays q ON q.artist IS NOT DISTINCT FROM p.artist AND q.song IS NOT DISTINCT FROM p.song
+"""
+
+
+def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thumbs up and down per (artist, song), credited to the song playing before the feedback."""
+    return ops.song_feedback(listen_log(spark, data_dir))

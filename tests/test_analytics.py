@@ -48,3 +48,9 @@ def test_fact_analytics(spark, job, sql):
 def test_log_analytics(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_song_feedback(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(a.song_feedback(spark, folder), a.SONG_FEEDBACK_SQL, folder)
