@@ -25,8 +25,6 @@ from chorus.functions.coerce import coerce_to_schema
 from chorus.operators.quality import enforce_not_null
 from chorus.specs import ALL_TABLES, DROP_ORDER, TableSpec
 
-DEFAULT_BUCKETS = 16
-
 
 def _ident(name: str) -> str:
     return f"`{name}`"
@@ -39,11 +37,13 @@ def _safe_db_name(name: str) -> str:
 class Warehouse:
     """One database of staging and star tables stored under ``location``."""
 
-    def __init__(self, spark: SparkSession, location: str, database: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, location: str, database: str, buckets: int | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
         self.database = _safe_db_name(database)
-        self.buckets = buckets
+        # By default the fact gets as many buckets as the session has shuffle
+        # partitions, so bucket files grow with the cluster rather than the data.
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_ident(self.database)} LOCATION '{self.location}'"
         )

@@ -68,8 +68,6 @@ def new_warehouse(spark: SparkSession, label: str, buckets: int | None = None) -
     """A warehouse in a fresh folder under the session's shared work root."""
     location = new_workspace(spark, label)
     database = "chorus_" + location.rsplit("/", 1)[-1]
-    if buckets is None:
-        return Warehouse(spark, location, database)
     return Warehouse(spark, location, database, buckets=buckets)
 
 
