@@ -12,6 +12,7 @@ from chorus.operators import logs
 from chorus.operators import quality
 from chorus.operators import star as star_ops
 from chorus.plans.star import STAR_CTES_SQL, staging_inputs
+from chorus.session import cut_lineage
 from chorus.sources.staging import staging_events_from_log, staging_songs_from_meta
 from chorus.sources.tables import LISTEN_LOG_SCHEMA, SONG_META_SCHEMA, listen_log, song_meta
 from chorus.specs import ARTIST, SONG, SONGPLAY, STAR_TABLES, TIME, USERS
@@ -85,7 +86,11 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     songs = staging_songs_from_meta(song_meta(spark, data_dir))
     artist = star_ops.dim_artist(songs)
     song = star_ops.dim_song(songs)
-    fact = star_ops.fact_songplay(events, artist, song)
+    # Four audits read the fact; materialise its four key columns once
+    # instead of running the fact's joins four times.
+    fact = cut_lineage(star_ops.fact_songplay(events, artist, song).select(
+        "user_id", "song_id", "artist_id", "start_time"
+    ))
     users = star_ops.dim_users(early_events)
     time_dim = star_ops.dim_time(early_events)
     return _union(
