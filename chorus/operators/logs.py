@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chorus.functions.text import loose_key
 from chorus.functions.timeparts import log_file_date, utc_date
 from chorus.operators.star import PLAY_PAGE
+from chorus.session import cut_lineage
 
 
 def duplicate_log_records(log: DataFrame) -> DataFrame:
@@ -46,10 +47,11 @@ def unmatched_plays(log: DataFrame, artist: DataFrame, song: DataFrame) -> DataF
     """Classify plays by exact artist and title matches, and count loose matches.
 
     Everything runs on distinct values: plays collapse to (artist, song)
-    counts first, and the loose keys are computed once per distinct name or
-    title, so the Python normaliser never sees the play rows.
+    counts first, materialised once because three branches read them, and
+    the loose keys are computed once per distinct name or title, so the
+    Python normaliser never sees the play rows.
     """
-    pairs = (
+    pairs = cut_lineage(
         log.where(F.col("page") == F.lit(PLAY_PAGE))
         .groupBy("artist", "song")
         .agg(F.count(F.lit(1)).alias("plays"))
