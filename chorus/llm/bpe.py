@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -22,9 +23,12 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm.texts import read_table
+from chorus.llm.texts import add_columns, read_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+ASCII_PATTERN = (
+    r" ?[A-Za-z]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
 VOCABULARY = "byte_bpe_50k.tiktoken"
 DICTIONARY_WORDS = 200_000
 COUNTER_WORDS = 500_000
@@ -37,6 +41,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def split(text: str) -> list[str]:
+    """The text's pre-tokens. ASCII texts take a pattern that means the same and runs faster."""
+    return re.findall(ASCII_PATTERN, text) if text.isascii() else regex.findall(PATTERN, text)
+
+
 class WordCoder:
     """Encodes single pre-tokens as packed ids: 4 bytes each, little-endian."""
 
@@ -57,7 +66,7 @@ def count_words(documents: DataFrame) -> DataFrame:
     """The distinct pre-tokens of all texts: word, n."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        split, seen = regex.compile(PATTERN).findall, Counter()
+        seen = Counter()
         for batch in batches:
             for text in batch["text"]:
                 seen.update(split(text))
@@ -82,7 +91,7 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 
 class _Dictionary(dict):
-    """Known words' ids; others are encoded on demand and kept until the next batch."""
+    """Known words' ids; others are encoded on demand."""
 
     def __init__(self, words: dict[str, bytes], coder: WordCoder):
         super().__init__(words)
@@ -103,25 +112,21 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
     known = encode_words(repeated, ranks).toPandas()
     words, coder = dict(zip(known["word"], map(bytes, known["ids"]), strict=True)), WordCoder(ranks)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        split, ids = regex.compile(PATTERN).findall, _Dictionary(words, coder).__getitem__
-        for texts in batches:
-            yield pd.Series([b"".join(map(ids, split(t))) for t in texts], dtype=object)
+    def encode(texts: list[str | None]) -> tuple[list[bytes]]:
+        ids = _Dictionary(words, coder).__getitem__
+        return ([b"".join(map(ids, split(t or ""))) for t in texts],)
 
-    return documents.withColumn("ids", encode(F.coalesce("text", F.lit("")))).drop("text")
+    return add_columns(documents, "text", "ids binary", encode)
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """The encoded rows with text_bytes, the bytes that their ids stand for."""
     table = {i: token for token, i in ranks.items()}
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield pd.Series([b"".join(map(table.__getitem__, memoryview(i).cast("I"))) for i in ids], dtype=object)
+    def decode(packed: list[bytes]) -> tuple[list[bytes], list[bytes]]:
+        return packed, [b"".join(map(table.__getitem__, memoryview(i).cast("I"))) for i in packed]
 
-    return encoded.withColumn("text_bytes", decode("ids"))
+    return add_columns(encoded, "ids", "ids binary, text_bytes binary", decode)
 
 
 def tokenizer_file(folder: str | None = None, name: str = VOCABULARY) -> str:

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import json
 import string
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 HOT_SHARE = 5_000
+SLICE_ROWS = 1_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +61,26 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     known = labels.filter(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def add_columns(rows: DataFrame, source: str, added: str, compute: Callable[[list], Iterable[Sequence]]) -> DataFrame:
+    """Rows with new columns, in place of ``source``, that Python computes from that column.
+
+    ``compute`` gets the values of up to SLICE_ROWS rows and returns one list per column
+    of ``added`` (a schema as text). All other columns pass through unchanged, nulls included.
+    """
+    kept = rows.drop(source)
+    columns = StructType.fromDDL(added)
+    kinds = [to_arrow_type(c.dataType) for c in columns]
+    order = kept.columns
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(first, SLICE_ROWS)
+                values = compute(part.column("__source").to_pylist())
+                new = [pa.array(v, kind) for v, kind in zip(values, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], [*order, *columns.names])
+
+    given = rows.select(*order, F.col(source).alias("__source"))
+    return given.mapInArrow(each, StructType([*kept.schema.fields, *columns.fields]))

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm.texts import fold, labelled_sample, read_table
+from chorus.llm.texts import add_columns, fold, labelled_sample, read_table
 
 SAMPLE_ROWS = 50_000
 MAX_TERMS = 200_000
@@ -187,9 +187,6 @@ def fit(sample: DataFrame) -> ToxicityModel:
     return model
 
 
-RESULT = "doc_id long, score double, passages array<struct<start: int, end: int, score: double>>"
-
-
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per document: doc_id, score (0 to 1), passages.
 
@@ -198,17 +195,18 @@ def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     row is scored by its text alone, so repeated rows get equal results.
     """
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for text in batch["text"]:
-                scores = model.token_scores(text)
-                passages = maximal_segments(scores)
-                chance = (np.log(len(scores) + 1) + model.place + 3 * model.width) / model.rate
-                found.append((model.probability(model.reduced(passages, len(scores))), [p for p in passages if p[2] > chance]))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [f[0] for f in found], "passages": [f[1] for f in found]})
-
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(score, RESULT)
+    def score(texts: list[str]) -> tuple[list, list]:
+        chances, found = [], []
+        for text in texts:
+            scores = model.token_scores(text)
+            passages = maximal_segments(scores)
+            chance = (np.log(len(scores) + 1) + model.place + 3 * model.width) / model.rate
+            chances.append(model.probability(model.reduced(passages, len(scores))))
+            found.append([dict(zip(("start", "end", "score"), p, strict=True)) for p in passages if p[2] > chance])
+        return chances, found
+
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return add_columns(texts, "text", "score double, passages array<struct<start: int, end: int, score: double>>", score)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
