@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.llm.texts import ascii_lower, join_groups, read_table
@@ -94,10 +94,13 @@ class DigestIndex:
         return self.state.filter("digest is not null").select("digest", "live", "keep_id")
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of the text after lower-casing A-Z, as hex; a null text counts as empty."""
+    return F.sha2(ascii_lower(F.coalesce(text, F.lit(""))), 256)
+
+
 def text_digests(documents: DataFrame) -> DataFrame:
-    """doc_id and the SHA-256 of the text after lower-casing A-Z; a null text counts as empty."""
-    text = ascii_lower(F.coalesce("text", F.lit("")))
-    return documents.select("doc_id", F.sha2(text, 256).alias("digest"))
+    return documents.select("doc_id", text_digest(F.col("text")).alias("digest"))
 
 
 def _fold(state: pa.Table, changes: pa.Table) -> Iterator[dict]:
