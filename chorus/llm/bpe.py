@@ -23,7 +23,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm.texts import add_columns, read_table
+from chorus.llm.texts import add_columns, most_frequent, read_table
+from chorus.session import cut_lineage
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ASCII_PATTERN = (
@@ -108,8 +109,8 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
     A null text counts as empty and has no ids. Special tokens are ordinary text. Rows
     are encoded one by one, so repeated rows and ids do no harm.
     """
-    repeated = count_words(documents).filter("n > 1").orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS)
-    known = encode_words(repeated, ranks).toPandas()
+    repeated = cut_lineage(count_words(documents).filter("n > 1"))
+    known = encode_words(most_frequent(repeated, DICTIONARY_WORDS), ranks).toPandas()
     words, coder = dict(zip(known["word"], map(bytes, known["ids"]), strict=True)), WordCoder(ranks)
 
     def encode(texts: list[str | None]) -> tuple[list[bytes]]:

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm.texts import add_columns, fold, read_table
+from chorus.llm.texts import add_columns, fold, most_frequent, read_table
 from chorus.session import cut_lineage
 
 STATES = 8
@@ -101,7 +101,7 @@ class Vocabulary:
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "token").limit(DICTIONARY_WORDS).toPandas()
+    top = most_frequent(counts, DICTIONARY_WORDS).toPandas().sort_values(["n", "token"], ascending=[False, True])
     words, sizes = [bytes(t) for t in top["token"]], top["n"].to_numpy(np.int64)
     ending = F.crc32(F.expr("right_bytes")) % ENDINGS
     last = F.when(F.octet_length("token") > 3, F.substring("token", -3, 3)).otherwise(F.col("token"))

@@ -5,8 +5,8 @@ linked when the Jaccard similarity of their sets is at least ``SIMILARITY``. All
 documents with the same set are one class from the start.
 
 Similar sets share most shingles, so they also tend to agree on which of their
-shingles a hash function puts first. Each run sends every set down the paths of its
-``CHOICES`` first shingles. Sets that meet on a path are a bucket. Small buckets are
+shingles a hash function puts first. Each run sends every set down ``CHOICES`` paths,
+each named by the ``TOKENS`` shingles that come first. Sets that meet on one are a bucket. Small buckets are
 compared pair by pair. In a larger one, a few pivots are compared with every member:
 whatever is linked to one leaves the bucket, and the rest split again on further
 shingles. So a group of thousands of near copies costs a few comparisons for each,
@@ -25,14 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm.texts import add_columns, join_groups, read_table
+from chorus.llm.texts import add_columns, join_groups, only, read_table
 from chorus.session import cut_lineage
 
 SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 CHOICES = 2
-SMALL = 32
+TOKENS = 2
+SMALL = 400
 PIVOTS = 3
 CACHED_WORDS = 500_000
 
@@ -45,7 +46,7 @@ def runs(similarity: float, recall: float) -> int:
     """Runs needed for a pair at the threshold, with one split of its first bucket."""
     met = 1.0
     for _ in range(2):
-        met = 1 - (1 - similarity * met) ** CHOICES
+        met = 1 - (1 - similarity**TOKENS * met) ** CHOICES
     return math.ceil(math.log(1 - recall) / math.log(1 - met))
 
 
@@ -74,12 +75,15 @@ def shingle_set(text: str, hashes: dict[bytes, int]) -> np.ndarray:
     return np.unique((_mix(sums) >> np.uint64(32)).astype(np.uint32))
 
 
-def next_paths(shingles: np.ndarray, path: int, choices: int = CHOICES) -> list[int]:
-    """The paths on which a set goes on from a path: one for each shingle that the path's hash puts first."""
-    seed = np.uint64(path % 2**64)
-    order = _mix(shingles.astype(np.uint64) ^ seed)
-    first = np.argpartition(order, choices - 1)[:choices] if len(order) > choices else slice(None)
-    return _mix(order[first] + seed).astype(np.int64).tolist()
+def next_paths(shingles: np.ndarray, path: int) -> list[int]:
+    """The paths on which a set goes on: each is named by the TOKENS shingles that one hash function puts first."""
+    wide, paths = shingles.astype(np.uint64), []
+    for choice in range(CHOICES):
+        seed = np.uint64((path + choice * 0x632BE59BD9B4E019) % 2**64)
+        order = _mix(wide ^ seed)
+        first = np.partition(order, TOKENS - 1)[:TOKENS] if len(order) > TOKENS else order
+        paths.append((int(_mix(first).sum()) * int(ODD) + int(seed)) % 2**63)
+    return paths
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -115,14 +119,16 @@ def _compare_bucket(bucket: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
 
-def _split(members: DataFrame, sets: DataFrame, choices: int) -> DataFrame:
+def _split(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Compare the members of large buckets with pivots, and send on those without a link.
 
     members: path, set_id. Returns set_id, links (linked pivots) and paths (the next ones).
     """
-    chosen = members.groupBy("path").agg(
-        F.array(*[F.min_by("set_id", F.xxhash64("path", "set_id", F.lit(i))) for i in range(PIVOTS)]).alias("ids")
-    )
+    # The text that others were copied from meets them on more paths than they meet each other.
+    seen = members.join(members.groupBy("set_id").agg(F.count("*").alias("seen")), "set_id")
+    central = F.max_by("set_id", F.struct("seen", "set_id"))
+    others = [F.min_by("set_id", F.xxhash64("path", "set_id", F.lit(i))) for i in range(1, PIVOTS)]
+    chosen = seen.groupBy("path").agg(F.array(central, *others).alias("ids"))
     pivots = chosen.select("path", F.explode(F.array_distinct("ids")).alias("set_id"))
     pivots = pivots.join(sets, "set_id").groupBy("path").agg(F.collect_list(F.struct("set_id", "shingles")).alias("pivots"))
     rows = members.join(sets, "set_id").join(pivots, "path")
@@ -134,7 +140,7 @@ def _split(members: DataFrame, sets: DataFrame, choices: int) -> DataFrame:
             near = [p["set_id"] for p in row["pivots"] if p["set_id"] != row["set_id"] and similarity(own, _of(p["shingles"])) >= SIMILARITY]
             is_pivot = any(p["set_id"] == row["set_id"] for p in row["pivots"])
             links.append(near)
-            paths.append([] if near or is_pivot else next_paths(own, row["path"], choices))
+            paths.append([] if near or is_pivot else next_paths(own, row["path"]))
         return links, paths
 
     packed = rows.select("set_id", F.struct("path", "set_id", "shingles", "pivots").alias("row"))
@@ -145,7 +151,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     """Links a, b between different sets. sets: set_id, shingles, paths; rows may repeat."""
     whole = sets.filter("set_id is not null").select("set_id", "shingles")
     members = sets.select("set_id", F.explode("paths").alias("path"))
-    found, choices = [], CHOICES
+    found = []
     while True:
         members = cut_lineage(members.distinct())
         sizes = members.groupBy("path").agg(F.count("*").alias("n")).filter("n > 1")
@@ -161,10 +167,9 @@ def similar_sets(sets: DataFrame) -> DataFrame:
         large = cut_lineage(members.join(sizes.filter(F.col("n") > SMALL).select("path"), "path").select("path", "set_id"))
         if large.isEmpty():
             break
-        rest = _split(large, _once(whole, large), choices)
+        rest = _split(large, _once(whole, large))
         found.append(rest.select("set_id", F.explode("links").alias("pivot")).select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")))
         members = rest.select("set_id", F.explode("paths").alias("path"))
-        choices = 1
     links = found[0]
     for more in found[1:]:
         links = links.unionByName(more)
@@ -173,7 +178,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
 
 def _once(sets: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row for each wanted set."""
-    return sets.join(wanted.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+    return only(sets, wanted, "set_id").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 HOT_SHARE = 5_000
 SLICE_ROWS = 1_000
+BROADCAST_KEYS = 2_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,13 +54,37 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     return rows.join(hot, key).unionByName(rest.join(groups.filter(~is_hot), key))
 
 
+def only(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among the given ones, which should be materialised.
+
+    Up to BROADCAST_KEYS keys are broadcast, so that the rows stay in place.
+    """
+    keys = keys.select(key).distinct()
+    return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, key, "left_semi")
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows with the highest n, at most so many: all above a threshold, without a sort."""
+    level = F.floor(F.log2("n") * 64)
+    sizes = sorted(((r["level"], r["count"]) for r in counts.groupBy(level.alias("level")).count().collect()), reverse=True)
+    lowest = None
+    for step, size in sizes:
+        most -= size
+        if most < 0:
+            break
+        lowest = step
+    return counts.filter(level >= lowest if lowest is not None else F.lit(False))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """text and label of at most ``rows`` labelled documents, the same ones on every run.
+    """text and label of about ``rows`` labelled documents, or all if there are fewer.
 
-    The chosen ids are few enough to be broadcast, so no text is shuffled.
+    The choice is the same on every run. The chosen ids are few enough to be broadcast,
+    so no text is shuffled.
     """
     known = labels.filter(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    share = min(1.0, rows / max(1, known.count()))
+    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
