@@ -62,7 +62,8 @@ def count_tokens(documents: DataFrame) -> DataFrame:
                 if len(seen) > COUNTER_WORDS:
                     yield pd.DataFrame({"token": list(seen.keys()), "n": list(seen.values())})
                     seen = Counter()
-        yield pd.DataFrame({"token": list(seen.keys()), "n": list(seen.values())})
+        if seen:
+            yield pd.DataFrame({"token": list(seen.keys()), "n": list(seen.values())})
 
     return documents.select("text").mapInPandas(count, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 

@@ -98,5 +98,5 @@ def link_replies(messages: DataFrame) -> DataFrame:
         F.coalesce("top", "message_id").alias("conversation_id"),
         F.coalesce("depth", F.lit(0)).alias("depth"),
         "parent_id",
-        F.trim(own_words(F.coalesce("text", F.lit("")))).alias("text"),
+        F.regexp_replace(own_words(F.coalesce("text", F.lit(""))), r"^\s+|\s+$", "").alias("text"),
     )
