@@ -19,14 +19,17 @@ from chorus.operators.analytics import is_play
 
 # Relative standard error of the distinct-count sketches; 5 sigma stays under 5%.
 DISTINCT_RSD = 0.01
+# log2 of the sketch size for many small groups; relative standard error 0.8%.
+SKETCH_PRECISION = 14
 # Rank accuracy of the quantile summaries: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 SAMPLE_RESOLUTION = 1_000_000_000
 
 
-def approx_listeners_per_song(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return fact.groupBy("song_id").agg(F.approx_count_distinct("user_id", rsd).alias("listeners"))
+def approx_listeners_per_song(fact: DataFrame, precision: int = SKETCH_PRECISION) -> DataFrame:
+    sketch = F.hll_sketch_agg("user_id", F.lit(precision))
+    return fact.groupBy("song_id").agg(F.hll_sketch_estimate(sketch).alias("listeners"))
 
 
 def approx_length_quantiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -48,7 +48,7 @@ def weighted_pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 1e-8,
+    tolerance: float = 1e-7,
     block: int = 10,
     max_iterations: int = 1000,
 ) -> DataFrame:
@@ -94,5 +94,7 @@ def weighted_pagerank(
         )
         if change is None or change <= tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge to {tolerance} within {max_iterations} iterations")
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))

@@ -55,9 +55,11 @@ def audit_foreign_key(
 ) -> DataFrame:
     """Child values with no parent row: ``reference, value, n_rows``."""
     parent_keys = parent.select(F.col(parent_col).alias("_parent_key")).distinct()
+    # Counted before the join, so that a key with many rows is one row there.
     values = child.select(child_col.alias("_child_key")).where(F.col("_child_key").isNotNull())
-    orphans = values.join(parent_keys, F.col("_child_key") == F.col("_parent_key"), "left_anti")
-    return orphans.groupBy("_child_key").agg(F.count(F.lit(1)).alias("n_rows")).select(
+    counts = values.groupBy("_child_key").agg(F.count(F.lit(1)).alias("n_rows"))
+    orphans = counts.join(parent_keys, F.col("_child_key") == F.col("_parent_key"), "left_anti")
+    return orphans.select(
         F.lit(reference).alias("reference"),
         key_text(F.col("_child_key")).alias("value"),
         "n_rows",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_dir
+from comparison import assert_same_rows, data_dir
 
 from chorus.plans import analytics as a
 

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pytest
-from conftest import data_dir, duckdb_rows
+from comparison import data_dir, duckdb_rows
 
 from chorus.plans import approx, graph
 from chorus.plans.star import STAR_CTES_SQL

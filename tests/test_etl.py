@@ -6,7 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir, duckdb_rows, normalise
+from comparison import data_dir, duckdb_rows, normalise
 
 from chorus.plans import etl
 from chorus.plans import star as star_plans
@@ -113,7 +113,7 @@ def test_store_star_layout(spark, expected):
     ids=["run_etl", "rerun"],
 )
 def test_counts_match_sql(spark, job, sql):
-    from conftest import assert_same_rows
+    from comparison import assert_same_rows
 
     folder = data_dir(SCALE)
     assert_same_rows(job(spark, folder), sql, folder)
