@@ -35,7 +35,7 @@ CHOICES = 2
 TOKENS = 2
 SMALL = 400
 PIVOTS = 3
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 SEPARATORS = bytes(b if chr(b).isalnum() or b >= 0x80 else 0x20 for b in range(256))
 ODD = np.uint64(0x9E3779B97F4A7C15)
