@@ -18,11 +18,10 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-from chorus.llm.texts import fold, labelled_sample, read_table
+from chorus.llm.texts import add_columns, fold, labelled_sample, read_table
 from chorus.session import cut_lineage
 
 SAMPLE_ROWS = 50_000
@@ -125,15 +124,13 @@ def fit(sample: DataFrame) -> QualityModel:
     return model
 
 
-def quality(text: Column, model: QualityModel) -> Column:
-    """The probability, 0 to 1, that a text is good; null counts as empty."""
+def score_documents(documents: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
+    """The documents with the probability, 0 to 1, that their text is good; null counts as empty."""
 
-    @pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(model.score(np.array([statistics(t) for t in texts]).reshape(len(texts), -1)))
+    def score(texts: list[str | None]) -> tuple[np.ndarray]:
+        return (model.score(np.array([statistics(t or "") for t in texts])),)
 
-    return score(F.coalesce(text, F.lit("")))
+    return add_columns(documents, "text", f"{name} double", score, keep=True)
 
 
 def fit_documents(documents: DataFrame, labels: DataFrame) -> QualityModel:
@@ -147,5 +144,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     model = fit_documents(documents, read_table(spark, data_dir, "labels"))
     held_out = (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out")
-    scored = documents.select("doc_id", held_out, quality(F.col("text"), model).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+    scored = score_documents(documents.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

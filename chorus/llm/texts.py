@@ -88,24 +88,25 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
-def add_columns(rows: DataFrame, source: str, added: str, compute: Callable[[list], Iterable[Sequence]]) -> DataFrame:
-    """Rows with new columns, in place of ``source``, that Python computes from that column.
+def add_columns(rows: DataFrame, source: str, added: str, compute: Callable[[list], Iterable[Sequence]], keep: bool = False) -> DataFrame:
+    """Rows with new columns that Python computes from ``source``, which goes unless kept.
 
     ``compute`` gets the values of up to SLICE_ROWS rows and returns one list per column
     of ``added`` (a schema as text). All other columns pass through unchanged, nulls included.
     """
-    kept = rows.drop(source)
+    kept = rows if keep else rows.drop(source)
     columns = StructType.fromDDL(added)
     kinds = [to_arrow_type(c.dataType) for c in columns]
     order = kept.columns
+    at = order.index(source) if keep else len(order)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(first, SLICE_ROWS)
-                values = compute(part.column("__source").to_pylist())
+                values = compute(part.column(at).to_pylist())
                 new = [pa.array(v, kind) for v, kind in zip(values, kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], [*order, *columns.names])
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(order)], *new], [*order, *columns.names])
 
-    given = rows.select(*order, F.col(source).alias("__source"))
+    given = rows if keep else rows.select(*order, source)
     return given.mapInArrow(each, StructType([*kept.schema.fields, *columns.fields]))

@@ -131,9 +131,9 @@ def test_quality_tells_prose_from_noise(spark, odd):
     texts = [prose(i) if i % 3 else " ".join(w.upper() + "!!" for w in prose(i, 10).split() * 12) for i in range(400)]
     sample = spark.createDataFrame([(t, int(i % 3 > 0)) for i, t in enumerate(texts[:300])], "text string, label int")
     model = quality.fit(sample)
-    scores = table(spark, texts).select("doc_id", quality.quality(F.col("text"), model).alias("score")).collect()
+    scores = quality.score_documents(table(spark, texts), model).collect()
     assert all((r.score >= 0.7) == (r.doc_id % 3 > 0) for r in scores if r.doc_id >= 300)
-    assert all(0 <= r[0] <= 1 for r in odd.select(quality.quality(F.col("text"), model)).collect())
+    assert all(0 <= r.score <= 1 for r in quality.score_documents(odd, model).collect())
     assert quality.fit(sample.limit(0)).score(np.zeros((1, 16))).tolist() == [0.5]
 
 
