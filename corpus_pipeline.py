@@ -35,7 +35,8 @@ def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality.fit_documents(docs, read_table(spark, data_dir, "labels"))
-    return docs.filter(quality.quality(F.col("text"), model) >= quality.GOOD)
+    scored = quality.score_documents(docs, model, "__quality")
+    return scored.filter(F.col("__quality") >= quality.GOOD).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
