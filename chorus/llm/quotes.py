@@ -70,6 +70,23 @@ def _parents(messages: DataFrame) -> DataFrame:
     return found.groupBy("message_id").agg(F.max_by("parent_id", "rank").alias("parent_id"))
 
 
+def _paths(parents: DataFrame) -> DataFrame:
+    """(message_id, top, depth) of every reply: the message that opened its conversation and the way to it.
+
+    Each round doubles the distance of the replies that have not reached the top yet;
+    the others are only looked up, so long conversations cost the short ones nothing.
+    """
+    replies = parents.select(F.col("message_id").alias("top"), F.lit(True).alias("is_reply"))
+    step = parents.select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth")).join(replies, "top", "left")
+    step = cut_lineage(step.select("message_id", "top", "depth", F.col("is_reply").isNotNull().alias("open")))
+    done = step.filter("not open")
+    while not (ways := step.filter("open")).isEmpty():
+        further = done.unionByName(ways).select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), F.col("open").alias("still"))
+        step = cut_lineage(ways.join(further, "top").select("message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("still").alias("open")))
+        done = done.unionByName(step.filter("not open"))
+    return done.drop("open")
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """One row per message: message_id, conversation_id, depth, parent_id, text without quotes.
 
@@ -83,14 +100,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     known = messages.filter("message_id is not null").groupBy("message_id").agg(F.max("text").alias("text"))
     parents = cut_lineage(_parents(known))
-    # Each round doubles the distance from a message to the ancestor it points to.
-    paths = parents.select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"))
-    while True:
-        further = paths.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        step = cut_lineage(paths.join(further, "top", "left"))
-        paths = step.select("message_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        if step.filter("next is not null").isEmpty():
-            break
+    paths = _paths(parents)
     linked = known.join(parents, "message_id", "left").join(paths, "message_id", "left")
     unknown = messages.filter("message_id is null").select("message_id", "text", *[F.lit(None).cast("long").alias(c) for c in ("parent_id", "top")], F.lit(0).alias("depth"))
     return linked.unionByName(unknown).select(

@@ -168,6 +168,14 @@ def test_replies_find_what_they_quote(spark):
     assert quotes.link_replies(rows.limit(0)).count() == 0
 
 
+def test_long_conversations_reach_their_first_message(spark):
+    # Made-up turns: message i answers message i - 1 in one long and many short conversations.
+    turns = {100 * c + i: (f"turn {c} {i}", f"\n> turn {c} {i - 1}" if i else "") for c in range(9) for i in range(70 if c == 3 else c)}
+    rows = spark.createDataFrame([(k, a + b) for k, (a, b) in turns.items()], "message_id long, text string")
+    got = {r.message_id: (r.conversation_id, r.depth) for r in quotes.link_replies(rows).collect()}
+    assert got == {k: (k - k % 100, k % 100) for k in turns}
+
+
 def test_near_copies_share_a_class(spark, odd, empty):
     base = prose(7, 300).split()
     near = [" ".join([*base[:i], "changed", *base[i + 1 :]]) for i in range(0, 290, 2)]
