@@ -107,6 +107,8 @@ def add_columns(rows: DataFrame, source: str, added: str, compute: Callable[[lis
                 values = compute(part.column(at).to_pylist())
                 new = [pa.array(v, kind) for v, kind in zip(values, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(order)], *new], [*order, *columns.names])
+        # The worker lives on for later stages, beside the memory that they need.
+        pa.default_memory_pool().release_unused()
 
     given = rows if keep else rows.select(*order, source)
     return given.mapInArrow(each, StructType([*kept.schema.fields, *columns.fields]))
