@@ -119,7 +119,7 @@ def start_songplay_append(
 
     A row is skipped when a play from an earlier log file already produced
     the same (user, session, start time); rows of one file never exclude
-    each other. Earlier batches are read from the stored output, limited to
+    each other, also when their file is delivered in parts. Earlier batches are read from the stored output, limited to
     batch ids below the current one, so a replayed batch sees what it saw
     the first time. The output is partitioned by start date and equal keys
     share a date, so each batch reads only the stored dates it touches
@@ -140,14 +140,15 @@ def start_songplay_append(
         if stored is not None:
             earlier = stored.where(F.col("batch_id") < batch_id)
             dates = [r.start_date for r in candidates.select("start_date").distinct().collect()]
-            touched = earlier.where(F.col("start_date").isin(dates)).select(*keys, "start_date")
-            fresh = fresh.join(touched, [*keys, "start_date"], "left_anti")
+            touched = earlier.where(F.col("start_date").isin(dates)).groupBy(*keys, "start_date").agg(F.min("log_file").alias("_stored"))
+            met = fresh.join(touched, [*keys, "start_date"], "left")
+            fresh = met.where(F.col("_stored").isNull() | (F.col("_stored") >= F.col("log_file"))).drop("_stored")
         marks = _read_or_none(spark, id_marks)
         if marks is not None:
             top = marks.where(F.col("batch_id") < batch_id).agg(F.max("top_id")).first()[0]
         rows = star_ops.with_surrogate_id(fresh, start=0 if top is None else top + 1)
         target = _batch_folder(out, batch_id)
-        rows.select(*SONGPLAY.names, "start_date").write.mode("overwrite").partitionBy("start_date").parquet(target)
+        rows.select(*SONGPLAY.names, "log_file", "start_date").write.mode("overwrite").partitionBy("start_date").parquet(target)
         written = _read_or_none(spark, target)
         top_written = None if written is None else written.agg(F.max("songplay_id")).first()[0]
         mark = spark.createDataFrame([(top_written,)], "top_id BIGINT")
@@ -196,22 +197,27 @@ def start_plays_per_hour(
     the largest event time of all earlier files less ``delay_ms``; its plays
     behind the watermark are dropped and counted as dropped. The rule is
     applied file by file inside each batch, so results do not depend on how
-    files are grouped into batches. (Spark's built-in watermark filters late
+    files, or parts of one file, are grouped into batches. (Spark's built-in watermark filters late
     rows against the previous batch's watermark, which would tie the result
-    to the batching.) The state is one progress row per batch: its largest
-    event time and its dropped plays.
+    to the batching.) The state is one progress row per file and batch: the
+    largest event time and the dropped plays.
     """
     spark = log.sparkSession
     counts_out, progress_out = f"{out}/counts", f"{out}/progress"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        per_file = batch.groupBy("log_file").agg(F.max("ts").alias("top"))
         progress = _read_or_none(spark, progress_out)
-        prior = None
+        prior, known = None, per_file
         if progress is not None:
-            prior = progress.where(F.col("batch_id") < batch_id).agg(F.max("top")).first()[0]
-        per_file = batch.groupBy("log_file").agg(F.max("ts").alias("top"))
+            first = per_file.agg(F.min("log_file")).first()[0]
+            before = progress.where(F.col("batch_id") < batch_id)
+            prior = before.where(F.col("log_file") < first).agg(F.max("top")).first()[0]
+            # Parts of this batch's files that came before count for the files after them.
+            known = per_file.unionByName(before.where(F.col("log_file") >= first).select("log_file", "top"))
+            known = known.groupBy("log_file").agg(F.max("top").alias("top"))
         earlier = Window.orderBy("log_file").rowsBetween(Window.unboundedPreceding, -1)
-        marks = per_file.select(
+        marks = known.select(
             "log_file",
             "top",
             (F.greatest(F.max("top").over(earlier), F.lit(prior).cast("long")) - F.lit(delay_ms)).alias("mark"),
@@ -222,8 +228,8 @@ def start_plays_per_hour(
         hour = (F.floor(F.col("ts") / F.lit(HOUR_MS)) * F.lit(HOUR_MS)).cast("long")
         counts = plays.where(~late).groupBy(hour.alias("hour_ms")).agg(F.count(F.lit(1)).alias("plays"))
         counts.write.mode("overwrite").parquet(_batch_folder(counts_out, batch_id))
-        dropped = plays.where(late).count()
-        summary = marks.agg(F.max("top").alias("top")).select("top", F.lit(dropped).cast("long").alias("dropped"))
+        dropped = plays.where(late).groupBy("log_file").agg(F.count(F.lit(1)).alias("dropped"))
+        summary = marks.join(dropped, "log_file", "left").select("log_file", "top", F.coalesce("dropped", F.lit(0).cast("long")).alias("dropped"))
         summary.write.mode("overwrite").parquet(_batch_folder(progress_out, batch_id))
 
     writer = log.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
