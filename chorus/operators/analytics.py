@@ -20,6 +20,7 @@ from chorus.functions.timeparts import (
     utc_date,
 )
 from chorus.operators.ranking import top_k_with_ties
+from chorus.operators.sequence import time_bucket
 from chorus.operators.sequence import carry_max, time_bucket
 from chorus.operators.star import PLAY_PAGE
 
@@ -214,10 +215,9 @@ def session_summary(log: DataFrame) -> DataFrame:
 def churned_users(log: DataFrame) -> DataFrame:
     """Cancelled users: churn time, level then, plays before it and days since sign-up.
 
-    The churners are found from their cancellation records alone; the plays
-    before churn then come from one join of play counts per (user, ms)
-    against that much smaller table, which Spark broadcasts when it is small
-    and splits by skew otherwise.
+    Plays are counted per user and hour before they meet the churn times, so a
+    user brings one row for each hour listened. Only in the hour of the churn are
+    single plays compared with its exact time.
     """
     known = known_user_records(log)
     churn = known.where(F.col("page") == F.lit(CANCEL_PAGE)).groupBy("user_id").agg(
@@ -225,13 +225,13 @@ def churned_users(log: DataFrame) -> DataFrame:
         F.max(F.struct((-F.col("ts")).alias("neg_ts"), F.col("level"))).alias("first")
     ).select("user_id", (-F.col("first.neg_ts")).alias("churn_ms"), F.col("first.level").alias("level_at_churn"))
     registered = known.groupBy("user_id").agg(F.min("registration").alias("registration"))
-    plays_at = known.where(is_play()).groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n"))
-    before = (
-        plays_at.join(churn.select("user_id", "churn_ms"), "user_id")
-        .where(F.col("ts") < F.col("churn_ms"))
-        .groupBy("user_id")
-        .agg(F.sum("n").alias("plays_before"))
-    )
+    plays = known.where(is_play()).select("user_id", "ts", time_bucket(F.col("ts")).alias("hour"))
+    ends = churn.select("user_id", "churn_ms", time_bucket(F.col("churn_ms")).alias("churn_hour"))
+    hourly = plays.groupBy("user_id", "hour").agg(F.count(F.lit(1)).alias("n"))
+    whole_hours = hourly.join(ends, "user_id").where(F.col("hour") < F.col("churn_hour")).select("user_id", "n")
+    last_hour = plays.join(ends.withColumnRenamed("churn_hour", "hour"), ["user_id", "hour"])
+    last_hour = last_hour.where(F.col("ts") < F.col("churn_ms")).select("user_id", F.lit(1).alias("n"))
+    before = whole_hours.unionByName(last_hour).groupBy("user_id").agg(F.sum("n").alias("plays_before"))
     days = F.floor((F.col("churn_ms") - F.col("registration")) / F.lit(86_400_000.0)).cast("long")
     return (
         churn.join(before, "user_id", "left")

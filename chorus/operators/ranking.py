@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 def top_k_with_ties(df: DataFrame, measure: str, k: int, rank_name: str = "rank") -> DataFrame:
     """Rows whose ``rank = 1 + (number of rows with a larger measure)`` is at most ``k``.
 
-    The k-th largest value comes from a distributed ``ORDER BY ... LIMIT k``
-    (each partition keeps its own top k) run as a scalar subquery. Every row
-    at or above it has rank k or better, so only that small candidate set,
-    ties included, is ranked with a window.
+    Rows are counted per value of the measure, and only the ``k`` largest values
+    are ranked. The rows then take their rank from that table of at most ``k``
+    rows, so any number of ties stays spread over the cluster.
     """
-    kth = df.select(measure).where(F.col(measure).isNotNull()).orderBy(F.desc(measure)).limit(k)
-    threshold = kth.agg(F.min(measure)).scalar()
-    candidates = df.where(F.col(measure) >= threshold)
-    order = Window.orderBy(F.desc(measure))
-    return candidates.withColumn(rank_name, F.rank().over(order).cast("int"))
+    values = df.where(F.col(measure).isNotNull()).groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
+    larger = F.sum("_n").over(Window.orderBy(F.desc(measure)).rowsBetween(Window.unboundedPreceding, -1))
+    top = values.orderBy(F.desc(measure)).limit(k)
+    ranks = top.select(measure, (F.coalesce(larger, F.lit(0)) + 1).cast("int").alias(rank_name))
+    return df.join(F.broadcast(ranks.where(F.col(rank_name) <= k)), measure)

@@ -119,28 +119,55 @@ def gap_sessions(
     return tagged.drop("_prev", "_open", "_hour")
 
 
-def user_session_windows(known: DataFrame, gap_ms: int = SESSION_GAP_MS, is_play: Column | None = None) -> DataFrame:
-    """One row per inactivity-gap window of each user: span, records and plays.
+def session_spans(known: DataFrame, gap_ms: int = SESSION_GAP_MS, is_play: Column | None = None) -> DataFrame:
+    """Inactivity-gap windows in milliseconds: user_id, start_ms, end_ms, records, plays.
 
     ``known`` holds records with an integer ``user_id``, ``ts`` and ``page``.
     """
     play = is_play if is_play is not None else (F.col("page") == F.lit("NextSong"))
     rows = known.select("user_id", "ts", play.alias("_play"))
     tagged = gap_sessions(rows, "user_id", "ts", gap_ms)
-    per_window = tagged.groupBy("user_id", "session_start").agg(
+    return tagged.groupBy("user_id", F.col("session_start").alias("start_ms")).agg(
         F.max("ts").alias("end_ms"),
         F.count(F.lit(1)).alias("records"),
         F.count_if("_play").alias("plays"),
     )
-    return per_window.select(
+
+
+def merge_spans(spans: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Join each user's spans whose gap is at most ``gap_ms``; the same columns as ``session_spans``.
+
+    More records only ever shorten gaps, so the spans of separate parts of a log
+    merge into the windows of the whole log, in whatever order the parts came.
+    """
+    order = ["start_ms", "end_ms"]
+    rows = spans.withColumn("_hour", time_bucket(F.col("start_ms"), bucket_ms))
+    rows = carry_max(rows, ["user_id"], order, F.col("end_ms"), "_hour", "_reach")
+    rows = with_previous(rows, ["user_id"], order, ["_reach"], "_hour", name="_prev")
+    opens = F.col("_prev").isNull() | ((F.col("start_ms") - F.col("_prev._reach")) > F.lit(gap_ms))
+    marked = rows.withColumn("_open", F.when(opens, F.col("start_ms")))
+    tagged = carry_max(marked, ["user_id"], order, F.col("_open"), "_hour", "_start")
+    return tagged.groupBy("user_id", F.col("_start").alias("start_ms")).agg(
+        F.max("end_ms").alias("end_ms"), F.sum("records").alias("records"), F.sum("plays").alias("plays")
+    )
+
+
+def span_times(spans: DataFrame) -> DataFrame:
+    """Session spans with timestamps: user_id, window_start, window_end, records, plays."""
+    return spans.select(
         "user_id",
-        epoch_ms_to_timestamp("session_start").alias("window_start"),
+        epoch_ms_to_timestamp("start_ms").alias("window_start"),
         epoch_ms_to_timestamp("end_ms").alias("window_end"),
         "records",
         "plays",
     )
 
 
+def user_session_windows(known: DataFrame, gap_ms: int = SESSION_GAP_MS, is_play: Column | None = None) -> DataFrame:
+    """One row per inactivity-gap window of each user: span, records and plays."""
+    return span_times(session_spans(known, gap_ms, is_play))
+
+
 def level_periods(known: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Maximal runs of one subscription level per user, ordered by (ts, level).
 

@@ -8,8 +8,8 @@ insert rules of the warehouse:
 * a null in a required column fails the whole insert, which then adds no
   files, because the check runs inside the write job and an aborted job
   commits nothing;
-* layout hints become storage layout: the fact is bucketed by ``song_id``
-  and sorted by ``start_time`` in each bucket file; ``users`` and ``time``
+* layout hints become storage layout: the fact is bucketed by ``song_id``,
+  in one or more files a bucket, each sorted by ``start_time``; ``users`` and ``time``
   are range-partitioned and sorted by their keys, so Parquet min/max
   statistics let range filters skip files.
 """
@@ -98,10 +98,9 @@ class Warehouse:
         if spec.required:
             rows = enforce_not_null(rows, spec.required, spec.name)
         if spec.bucket_by:
-            # Same hash as the table's buckets: each task writes one bucket file.
-            rows = rows.repartition(self.buckets, *spec.bucket_by)
-            if spec.sort_by:
-                rows = rows.sortWithinPartitions(*spec.sort_by)
+            # Same hash as the table's buckets. Spark splits an oversized bucket over several
+            # tasks, so one very popular song is written in parallel, and sorts each file itself.
+            rows = rows.hint("rebalance", self.buckets, *spec.bucket_by)
         elif spec.sort_by:
             rows = rows.repartitionByRange(*spec.sort_by).sortWithinPartitions(*spec.sort_by)
         return rows

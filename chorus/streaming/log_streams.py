@@ -16,16 +16,16 @@ functions run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from chorus.functions.timeparts import epoch_ms_to_timestamp, utc_date
+from chorus.operators import sequence
 from chorus.operators import star as star_ops
+from chorus.operators.analytics import known_user_records
 from chorus.operators.sequence import SESSION_GAP_MS
 from chorus.session import cut_lineage
 from chorus.sources import json_records as jr
@@ -250,128 +250,29 @@ def dropped_late_plays(spark: SparkSession, out: str) -> int:
 
 # Session windows in any arrival order --------------------------------------------------------------
 
-SESSION_OUTPUT = StructType(
-    [
-        StructField("user_id", LongType()),
-        StructField("version", LongType()),
-        StructField("window_start", LongType()),
-        StructField("window_end", LongType()),
-        StructField("records", LongType()),
-        StructField("plays", LongType()),
-    ]
-)
-SESSION_STATE = StructType(
-    [
-        StructField("version", LongType()),
-        StructField("starts", ArrayType(LongType())),
-        StructField("ends", ArrayType(LongType())),
-        StructField("records", ArrayType(LongType())),
-        StructField("plays", ArrayType(LongType())),
-    ]
-)
-def window_merger(gap_ms: int = SESSION_GAP_MS):
-    """A function merging intervals (start, end, records, plays) whose gap is at most ``gap_ms``.
-
-    Adding records only shortens gaps, so windows only ever merge: merging
-    the stored windows with the new records as one-point intervals gives the
-    same windows as sessionising all records at once. Built as a closure so
-    it travels to the Python workers by value.
-    """
-
-    def merge(windows: pd.DataFrame) -> pd.DataFrame:
-        w = windows.sort_values(["window_start", "window_end"]).reset_index(drop=True)
-        reach = w["window_end"].cummax().shift(1)
-        opens = reach.isna() | ((w["window_start"] - reach) > gap_ms)
-        merged = w.assign(_g=opens.cumsum()).groupby("_g").agg(
-            window_start=("window_start", "min"),
-            window_end=("window_end", "max"),
-            records=("records", "sum"),
-            plays=("plays", "sum"),
-        )
-        return merged.reset_index(drop=True).astype("int64")
-
-    return merge
-
-
-def _session_update(gap_ms: int):
-    merge = window_merger(gap_ms)
-    columns = ["user_id", "version", "window_start", "window_end", "records", "plays"]
-
-    def update(key, batches, state):
-        (user_id,) = key
-        frames = [
-            pd.DataFrame(
-                {
-                    "window_start": pdf["ts"].astype("int64"),
-                    "window_end": pdf["ts"].astype("int64"),
-                    "records": 1,
-                    "plays": pdf["is_play"].astype("int64"),
-                }
-            )
-            for pdf in batches
-        ]
-        version = 0
-        if state.exists:
-            version, starts, ends, records, plays = state.get
-            frames.append(
-                pd.DataFrame({"window_start": starts, "window_end": ends, "records": records, "plays": plays})
-            )
-        merged = merge(pd.concat(frames, ignore_index=True))
-        version += 1
-        state.update(
-            (
-                version,
-                merged["window_start"].tolist(),
-                merged["window_end"].tolist(),
-                merged["records"].tolist(),
-                merged["plays"].tolist(),
-            )
-        )
-        yield merged.assign(user_id=int(user_id), version=version)[columns]
-
-    return update
-
 
 def start_session_windows(
     log: DataFrame, out: str, checkpoint: str, gap_ms: int = SESSION_GAP_MS, available_now: bool = True
 ) -> StreamingQuery:
     """Inactivity-gap windows per user over records arriving in any order, none dropped.
 
-    The state of a user is its list of windows, not its records: each batch
-    merges the user's new records into that list, and the user's complete
-    list is emitted with a version number. The current windows are those of
-    each user's latest version.
+    Each batch is cut into the windows of its own records and appends only
+    those. ``session_windows`` merges them with the windows of other batches,
+    so no state is kept and no earlier window is written again.
     """
-    known = log.where(F.col("userId") != F.lit("")).select(
-        F.nullif(F.col("userId"), F.lit("")).cast("long").alias("user_id"), "ts", _is_play().alias("is_play")
-    )
-    sessions = known.groupBy("user_id").applyInPandasWithState(
-        _session_update(gap_ms),
-        SESSION_OUTPUT,
-        SESSION_STATE,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+        spans = sequence.session_spans(known_user_records(batch), gap_ms)
+        spans.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
 
-    writer = sessions.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = log.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def session_windows(spark: SparkSession, out: str) -> DataFrame:
-    """Current windows: each user's rows of their highest version."""
-    stored = spark.read.parquet(out)
-    latest = stored.groupBy("user_id").agg(F.max("version").alias("version"))
-    current = stored.join(latest, ["user_id", "version"])
-    return current.select(
-        F.col("user_id").cast("int").alias("user_id"),
-        epoch_ms_to_timestamp("window_start").alias("window_start"),
-        epoch_ms_to_timestamp("window_end").alias("window_end"),
-        "records",
-        "plays",
-    )
+def session_windows(spark: SparkSession, out: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Current windows: those of all batches, merged where their gap is small enough."""
+    spans = spark.read.parquet(out).select("user_id", "start_ms", "end_ms", "records", "plays")
+    return sequence.span_times(sequence.merge_spans(spans, gap_ms))
 
 
 # Running daily active users ---------------------------------------------------------------------------

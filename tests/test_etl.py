@@ -104,6 +104,24 @@ def test_store_star_layout(spark, expected):
     assert len(buckets) <= 4
 
 
+def test_one_popular_song_is_written_by_several_tasks(spark):
+    wh = etl.new_warehouse(spark, "popular-song", buckets=4)
+    wh.reset_schema()
+    rows = spark.range(200_000).selectExpr(
+        "id AS songplay_id", "timestamp_millis(id)::timestamp_ntz AS start_time", "1 AS user_id", "'free' AS level", "'S1' AS song_id",
+        "'A1' AS artist_id", "1 AS session_id", "sha2(string(id), 256) AS location", "'UA' AS user_agent",
+    )
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1m")
+    try:
+        wh.insert_append(rows, etl.SONGPLAY)
+    finally:
+        spark.conf.unset(size)
+    fact = wh.table(etl.SONGPLAY)
+    assert fact.count() == 200_000
+    assert len(fact.inputFiles()) > 1
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [

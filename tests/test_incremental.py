@@ -63,3 +63,22 @@ def test_sessions_with_tiny_buckets_match(spark):
     a = sorted(wide.select("user_id", "ts", "session_start").collect())
     b = sorted(narrow.select("user_id", "ts", "session_start").collect())
     assert a == b
+
+
+def test_files_staged_by_an_interrupted_run_are_staged_once(spark, tmp_path, monkeypatch):
+    from chorus.sources.tables import listen_log
+
+    log = listen_log(spark, data_dir("sf0.001"))
+    loader = inc.LogFileLoader(spark, str(tmp_path))
+
+    def stop(files, run_id):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loader, "register", stop)
+        with pytest.raises(KeyboardInterrupt):
+            loader.run(log, "stopped")
+    assert loader.loaded().count() == 0 and loader.staged().count() == log.count()
+    loader.run(log, "again")
+    assert loader.staged().count() == log.count()
+    assert loader.pending(log).count() == 0

@@ -8,14 +8,12 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chorus.operators import sequence
 from chorus.operators import star as ops
-from chorus.streaming.log_streams import window_merger
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -109,16 +107,13 @@ def test_gap_sessions_match_brute_force(spark, records, bucket_minutes):
     assert got == _brute_sessions(records, 30 * 60_000)
 
 
-@settings(max_examples=50, deadline=None)
-@given(stamps=st.lists(st.integers(0, 60).map(lambda m: m * 10 * 60_000), min_size=1, max_size=30), cut=st.integers(0, 30))
-def test_window_merge_in_any_order(stamps, cut):
-    merge = window_merger(30 * 60_000)
-
-    def points(ts):
-        return pd.DataFrame({"window_start": ts, "window_end": ts, "records": [1] * len(ts), "plays": [1] * len(ts)})
-
-    first = merge(points(stamps[:cut]) if cut else points(stamps[:1]).iloc[0:0])
-    both = merge(pd.concat([first, points(stamps[cut:])], ignore_index=True))
-    want = _brute_sessions([(0, t) for t in stamps], 30 * 60_000)
-    got = Counter({(0, r.window_start, r.window_end, r.records): 1 for r in both.itertuples()})
-    assert got == want
+@SETTINGS
+@given(records=st.lists(st.tuples(st.integers(0, 1), st.integers(0, 60), st.integers(0, 2)), min_size=1, max_size=30))
+def test_windows_of_parts_merge_in_any_order(spark, records):
+    """Parts of a log, cut into windows one by one, merge into the windows of the whole log."""
+    gap, step = 30 * 60_000, 10 * 60_000
+    rows = spark.createDataFrame([(u, t * step, "NextSong", p) for u, t, p in records], "user_id int, ts long, page string, part int")
+    spans = [sequence.session_spans(rows.where(F.col("part") == p), gap) for p in range(3)]
+    merged = sequence.merge_spans(spans[0].unionByName(spans[1]).unionByName(spans[2]), gap)
+    got = Counter((r.user_id, r.start_ms, r.end_ms, r.records) for r in merged.collect())
+    assert got == _brute_sessions([(u, t * step) for u, t, _ in records], gap)
