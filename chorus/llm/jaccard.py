@@ -18,6 +18,7 @@ Runs repeat until a pair at the threshold is found with probability ``RECALL``.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.llm.texts import add_columns, join_groups, only, read_table
-from chorus.session import cut_lineage
+from chorus.session import cut_lineage, new_workspace
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -182,17 +183,29 @@ def _once(sets: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """set_id and root, equal for all sets that links a, b connect."""
-    both = cut_lineage(links.union(links.select("b", "a")).toDF("set_id", "other"))
-    roots = cut_lineage(both.groupBy("set_id").agg(F.least("set_id", F.min("other")).alias("root")))
-    while True:
+    """set_id and root, equal for all sets that links a, b connect.
+
+    In each round, all sets that share a root take the smallest root among their
+    neighbours', so long chains of links need few rounds. Rounds are written as
+    tables: checkpoints hand on the constraints of their plan, which double in
+    each round until planning takes longer than the work.
+    """
+    folder = new_workspace(links.sparkSession, "components")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    both = stored(links.union(links.select("b", "a")).toDF("set_id", "other"), "links")
+    roots = stored(both.groupBy("set_id").agg(F.least("set_id", F.min("other")).alias("root")), "roots-0")
+    for turn in itertools.count(1):
         near = both.join(roots.toDF("other", "near"), "other").groupBy("set_id").agg(F.min("near").alias("near"))
-        lower = roots.join(near, "set_id").select("set_id", "root", F.least("root", "near").alias("next"))
-        jumped = lower.join(roots.toDF("next", "beyond"), "next", "left")
-        step = cut_lineage(jumped.select("set_id", "root", F.least("next", F.coalesce("beyond", "next")).alias("next")))
-        if step.filter("next <> root").isEmpty():
+        lowest = roots.join(near, "set_id").groupBy("root").agg(F.least("root", F.min("near")).alias("next"))
+        lowest = stored(lowest, f"next-{turn}")
+        if lowest.filter("next <> root").isEmpty():
             return roots
-        roots = step.select("set_id", F.col("next").alias("root"))
+        jumped = lowest.join(lowest.toDF("next", "beyond"), "next").select("root", "beyond")
+        roots = stored(roots.join(jumped, "root").select("set_id", F.col("beyond").alias("root")), f"roots-{turn}")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

@@ -186,6 +186,14 @@ def test_near_copies_share_a_class(spark, odd, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_long_chains_of_links_are_one_component(spark):
+    # Made-up links: one chain of 300 sets in random order, and many pairs.
+    order = random.Random(2).sample(range(300), 300)
+    links = [*zip(order, order[1:], strict=False), *((i, i + 1) for i in range(1_000, 1_100, 2))]
+    got = {r.set_id: r.root for r in jaccard.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {i: 0 if i < 300 else i - i % 2 for i in [*order, *range(1_000, 1_100)]}
+
+
 def test_tokens_round_trip(spark, odd):
     import tiktoken
 
