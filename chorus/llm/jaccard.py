@@ -215,7 +215,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     letters, digits and non-ASCII characters after lower-casing A-Z. class_id is the
     smallest doc_id among all documents that chains of links connect, n_links the number
     of documents found linked directly: all of them in small groups, in large ones at
-    least one that leads to the rest. Texts without words are alone, each in a class of
+    least one that leads to the rest. There, a class that only a chain of edits holds
+    together, without a text near to all, may come out in several parts. Texts without words are alone, each in a class of
     its own, and so are texts that resemble no other. Rows that repeat an id all count.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
