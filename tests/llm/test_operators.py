@@ -186,6 +186,21 @@ def test_near_copies_share_a_class(spark, odd, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_large_groups_that_drift_keep_all_links(spark, monkeypatch):
+    # Made-up texts: each is an earlier one of its group with one word changed.
+    monkeypatch.setattr(jaccard, "SMALL", 30)
+    monkeypatch.setattr(jaccard, "BLOCK", 50)
+    pick, texts = random.Random(4), [prose(1, 200), prose(2, 200)]
+    for i in range(2, 500):
+        words = texts[pick.randrange(i % 2, i, 2)].split()
+        words[pick.randrange(200)] = f"new{i}"
+        texts.append(" ".join(words))
+    sets = [jaccard.shingle_set(t, jaccard._WordHashes()) for t in texts]
+    links = [[j for j in range(500) if j != i and jaccard.similarity(sets[i], sets[j]) >= jaccard.SIMILARITY] for i in range(500)]
+    got = {r.doc_id: (r.class_id, r.class_size, r.n_links) for r in jaccard.near_duplicates(table(spark, texts)).collect()}
+    assert got == {i: (i % 2, 250, len(links[i])) for i in range(500)}
+
+
 def test_long_chains_of_links_are_one_component(spark):
     # Made-up links: one chain of 300 sets in random order, and many pairs.
     order = random.Random(2).sample(range(300), 300)
