@@ -1,5 +1,26 @@
 """Public licence texts and the notices that usually stand for them."""
 
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. "
+)
+_BSD_THIRD = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. "
+)
+_BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF "
+    "THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
 LICENSE_TEXTS = {
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -17,13 +38,8 @@ LICENSE_TEXTS = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
-    "BSD-2-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
-        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
-        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
-        "distribution."
-    ),
+    "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_CONDITIONS + _BSD_THIRD + _BSD_DISCLAIMER,
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
         "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
@@ -32,12 +48,50 @@ LICENSE_TEXTS = {
         "governing permissions and limitations under the License."
     ),
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0-or-later": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
-        "version."
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ),
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0 notice": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
 }
+
+# Words that tell a licence from its siblings; each phrase must stand unbroken in the text found.
+DISTINGUISHING = {
+    "MIT notice": ["MIT"],
+    "BSD-2-Clause": ["with the distribution. THIS SOFTWARE"],
+    "BSD-3-Clause": ["endorse or promote products"],
+    "Apache-2.0": ["Apache License, Version 2.0"],
+    "Apache-2.0 notice": ["Apache License, Version 2.0"],
+    "MPL-2.0": ["Mozilla Public License", "2.0"],
+}
+
+for _name, _title, _version in (
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+):
+    LICENSE_TEXTS[f"{_name}-or-later"] = (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {_title} as published "
+        f"by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version."
+    )
+    LICENSE_TEXTS[f"{_name}-only"] = (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {_title} version "
+        f"{_version} as published by the Free Software Foundation."
+    )
+    LICENSE_TEXTS[f"{_name} notice"] = f"This work is licensed under the {_title}, version {_version}."
+    DISTINGUISHING[f"{_name}-or-later"] = [_title, f"version {_version}", "any later version"]
+    DISTINGUISHING[f"{_name}-only"] = DISTINGUISHING[f"{_name} notice"] = [_title, f"version {_version}"]
+
+for _name, _title in (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+):
+    LICENSE_TEXTS[f"CC-{_name}-4.0 notice"] = f"Licensed under CC {_name} 4.0."
+    LICENSE_TEXTS[f"CC-{_name}-4.0"] = f"This work is licensed under a Creative Commons {_title} 4.0 International License."
+    DISTINGUISHING[f"CC-{_name}-4.0 notice"] = [f"CC {_name} 4.0"]
+    DISTINGUISHING[f"CC-{_name}-4.0"] = [f"Creative Commons {_title} 4.0"]

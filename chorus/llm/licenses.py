@@ -5,7 +5,8 @@ winnowing keeps the smallest in every ``SPAN`` neighbours, in an inverted index
 goes to every task. A document is winnowed the same way, so any run of GRAM + SPAN - 1
 words that it shares with a template gives a common fingerprint. Each one found says
 where the template would start; nearby starts are one candidate, which a banded
-alignment compares word by word, allowing for words added, left out or changed.
+alignment compares word by word, allowing for words added, left out or changed. Only
+the phrases that tell a licence from its siblings, such as its version, must stand as they are.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm.license_texts import LICENSE_TEXTS
+from chorus.llm.license_texts import DISTINGUISHING, LICENSE_TEXTS
 from chorus.llm.texts import add_columns, read_table
 
 GRAM = 3
@@ -73,13 +74,18 @@ def align(template: list[int], text: list[int], start: int) -> tuple[int, int, i
     return max(row.values(), key=lambda cell: cell[0], default=none)
 
 
+def stands_in(phrase: list[int], text: list[int]) -> bool:
+    return any(text[i : i + len(phrase)] == phrase for i in range(len(text) - len(phrase) + 1))
+
+
 def scan_licenses(documents: DataFrame, templates: dict[str, str] = LICENSE_TEXTS, coverage: float = COVERAGE) -> DataFrame:
     """One row per document: doc_id and found, the licence texts it contains.
 
     found lists license, coverage (matched share of the template's words), start and end
     (the words between which it stands, end excluded), in the order of the text. Texts that
     are null, empty or without a licence have an empty list. Of templates that match at the
-    same place the one with most matched words counts. Templates of fewer than GRAM words
+    same place the one with most matched words counts. A template with phrases in
+    DISTINGUISHING is found only where all of them stand. Templates of fewer than GRAM words
     are never found; all together may have MAX_TEMPLATE_WORDS words.
     """
     codes = _Codes()
@@ -96,6 +102,7 @@ def scan_licenses(documents: DataFrame, templates: dict[str, str] = LICENSE_TEXT
             index[int(mark)].append((name, int(place)))
     marks = np.array(sorted(index), np.uint64)
     lists = {name: words.tolist() for name, words in known.items()}
+    phrases = {name: [read(phrase).tolist() for phrase in DISTINGUISHING.get(name, [])] for name in templates}
 
     def matches(text: str) -> list[dict]:
         words = read(text)
@@ -112,7 +119,7 @@ def scan_licenses(documents: DataFrame, templates: dict[str, str] = LICENSE_TEXT
                     continue
                 last = start
                 matched, first, end = align(lists[name], whole, start)
-                if matched >= coverage * len(lists[name]):
+                if matched >= coverage * len(lists[name]) and all(stands_in(p, whole[first:end]) for p in phrases[name]):
                     hits.append({"license": name, "coverage": matched / len(lists[name]), "start": first, "end": end, "n": matched})
         kept = []
         for hit in sorted(hits, key=lambda h: (-h["n"], h["start"], h["license"])):

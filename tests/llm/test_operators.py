@@ -229,3 +229,18 @@ def test_licenses_are_found_in_place(spark, odd):
     assert [(f.license, f.start) for f in found[0]] == [("ISC", 9)] and found[0][0].coverage == 1
     assert found[1] == [] and found[2][0].license == "MIT notice"
     assert all(r.found == [] for r in licenses.scan_licenses(odd).collect())
+
+
+def test_sibling_licenses_keep_their_names(spark):
+    header = licenses.LICENSE_TEXTS["GPL-3.0-or-later"]
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0 notice",
+        header.replace("version 3", "version 2"): "GPL-2.0-or-later",
+        header.replace("General", "Lesser General"): "LGPL-3.0-or-later",
+        header.replace("version 3", "version 9"): None,
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0 notice",
+    }
+    texts |= {licenses.LICENSE_TEXTS[name]: name for name in licenses.LICENSE_TEXTS}
+    found = {r.doc_id: [f.license for f in r.found] for r in licenses.scan_licenses(table(spark, list(texts))).collect()}
+    assert found == {i: [name] if name else [] for i, name in enumerate(texts.values())}
