@@ -83,23 +83,25 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments as (start, end, score), end excluded; none overlap.
 
     Runs over the positive scores with a stack of open segments, each known by the
-    running totals before its start and at its end.
+    running totals before its start and at its end, and by the place of the nearest
+    earlier one that starts lower. The search follows these places, so it is linear.
     """
     totals = np.concatenate([[0.0], np.cumsum(scores)])
-    open_: list[tuple[int, int, float, float]] = []
+    open_: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
         start, low, high = at, totals[at], totals[at + 1]
-        kept = len(open_)
-        while kept:
-            while kept and open_[kept - 1][2] >= low:
-                kept -= 1
-            if not kept or open_[kept - 1][3] >= high:
+        lower = len(open_) - 1
+        while lower >= 0:
+            if open_[lower][2] >= low:
+                lower = open_[lower][4]
+            elif open_[lower][3] >= high:
                 break
-            start, low = open_[kept - 1][0], open_[kept - 1][2]
-            del open_[kept - 1 :]
-            kept = len(open_)
-        open_.append((start, at + 1, low, high))
-    return [(start, end, float(high - low)) for start, end, low, high in open_]
+            else:
+                start, _, low, _, before = open_[lower]
+                del open_[lower:]
+                lower = before
+        open_.append((start, at + 1, low, high, lower))
+    return [(start, end, float(high - low)) for start, end, low, high, _ in open_]
 
 
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

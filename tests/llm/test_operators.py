@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -114,6 +115,12 @@ def test_maximal_segments_match_brute_force():
         assert all(a[1] <= b[0] for a, b in zip(found, found[1:], strict=False))
 
 
+def test_maximal_segments_of_long_texts_take_linear_time():
+    began = time.process_time()
+    assert len(toxicity.maximal_segments(np.tile([1.0, -2.0], 30_000))) == 30_000
+    assert time.process_time() - began < 3
+
+
 def test_toxicity_finds_the_insults(spark, odd, empty):
     # Made-up insults stand for toxic words.
     texts = [prose(i) + (" grubwort snarkel" if i % 4 == 0 else "") + " " + prose(i + 500) for i in range(400)]
