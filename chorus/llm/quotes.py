@@ -4,8 +4,9 @@ A quoted line starts with one ``>`` for each level. Taking one level off the quo
 lines gives back what the replied-to message said, with its own quotes one level
 down. Every message offers the hashes of its normalised passages, every reply asks
 for those that it quotes, and the parent is the latest earlier message that offers
-the best of them: own words together with what they answered, own words alone, or a
-single line where only part was quoted.
+the best of them: own words together with what they answered, own words alone, or most
+of the quoted lines where only part was quoted, each line counting for the latest
+earlier message that has it.
 
 Offers and asks meet in an ordered scan by hash that is cut into blocks of messages,
 so a greeting that opens a third of all conversations is spread over many tasks.
@@ -57,17 +58,17 @@ def _parents(messages: DataFrame) -> DataFrame:
     texts = messages.select("message_id", F.coalesce("text", F.lit("")).alias("t0")).withColumn("t1", unquote(F.col("t0")))
     own = texts.select("message_id", *[own_words(F.col(t)).alias(t) for t in ("t0", "t1")], own_words(unquote(F.col("t1"))).alias("t2"))
     plain = own.select("*", *[_plain(F.col(t)).alias(f"p{t[1]}") for t in ("t0", "t1", "t2")])
-    longest = F.slice(F.array_sort(_lines(F.col("t1")), lambda a, b: F.length(b) - F.length(a)), 1, 1)
     order = F.col("message_id") * 2
     offers = plain.select("message_id", (order + 1).alias("at"), F.lit(True).alias("offer"), F.inline(_keys(F.col("p0"), F.col("p1"), _lines(F.col("t0")))))
-    asks = plain.select("message_id", order.alias("at"), F.lit(False).alias("offer"), F.inline(_keys(F.col("p1"), F.col("p2"), longest)))
+    asks = plain.select("message_id", order.alias("at"), F.lit(False).alias("offer"), F.inline(_keys(F.col("p1"), F.col("p2"), _lines(F.col("t1")))))
     # A key that nobody asks for, or that is asked for only, stays in its own small group.
     met = carry_max(
         offers.unionByName(asks), ["key"], ["at"], F.when(F.col("offer"), F.col("message_id")),
         F.floor(F.col("message_id") / BLOCK_MESSAGES), "parent_id",
     )
     found = met.filter("not offer and parent_id is not null")
-    return found.groupBy("message_id").agg(F.max_by("parent_id", "rank").alias("parent_id"))
+    matches = found.groupBy("message_id", "parent_id").agg(F.max("rank").alias("rank"), F.count("*").alias("n"))
+    return matches.groupBy("message_id").agg(F.max_by("parent_id", F.struct("rank", "n", "parent_id")).alias("parent_id"))
 
 
 def _paths(parents: DataFrame) -> DataFrame:

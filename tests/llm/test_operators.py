@@ -175,6 +175,14 @@ def test_replies_find_what_they_quote(spark):
     assert quotes.link_replies(rows.limit(0)).count() == 0
 
 
+def test_partly_quoted_messages_are_found_by_any_line(spark):
+    # A made-up exchange: the reply quotes three lines as they are and has the longest one cut.
+    said = "Shall we meet?\nAt the lake?\nAt noon?\nI could bring the long list of things that we still have to do."
+    texts = [(1, said), (2, "At noon?"), (3, "Yes.\n> Shall we meet?\n> At the lake?\n> At noon?\n> I could bring the long list")]
+    got = {r.message_id: r.parent_id for r in quotes.link_replies(spark.createDataFrame(texts, "message_id long, text string")).collect()}
+    assert got == {1: None, 2: None, 3: 1}
+
+
 def test_long_conversations_reach_their_first_message(spark):
     # Made-up turns: message i answers message i - 1 in one long and many short conversations.
     turns = {100 * c + i: (f"turn {c} {i}", f"\n> turn {c} {i - 1}" if i else "") for c in range(9) for i in range(70 if c == 3 else c)}
