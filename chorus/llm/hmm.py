@@ -7,8 +7,8 @@ exact probability whatever its words.
 
 Training is Baum-Welch. Every partition runs the forward and backward recursions
 over its texts and returns expected counts, which one small aggregation sums: a few
-thousand rows however large the corpus is. The first rounds use a small part of the
-documents to find the states, the last ones all training documents.
+thousand rows however large the corpus is. Every round reads all training documents,
+and rounds end when the likelihood settles.
 
 Token counts come from all training documents. The most frequent ``DICTIONARY_WORDS``
 are broadcast, and only tokens outside them, each of which is rare, are joined with
@@ -36,9 +36,7 @@ ENDINGS = 1_024
 DICTIONARY_WORDS = 200_000
 COUNTER_WORDS = 500_000
 UNSEEN = 0.1
-START_DOCUMENTS = 4_000
-START_ROUNDS = 15
-FULL_ROUNDS = 2
+SETTLED = 3e-4
 PRIOR_TOKENS = 20.0
 GROUP_TOKENS = 1_000_000
 FOLDS, HELD_OUT = 10, 0
@@ -173,8 +171,8 @@ class HiddenMarkovModel:
             now /= scale[:, None]
         return classes, first, values, scales
 
-    def expected_counts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch counts of one group of texts: first states, moves, emissions."""
+    def expected_counts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Baum-Welch counts of one group of texts: first states, moves, emissions; and its log10 probability."""
         classes, first, values, scales = self.forward(texts)
         active, moves = np.diff(first), np.zeros_like(self.move)
         later = np.ones((0, len(self.start)))
@@ -187,7 +185,7 @@ class HiddenMarkovModel:
             later = self.emit[classes[now]] * back / scales[now, None]
             values[now] *= back
         emitted = np.column_stack([np.bincount(classes, v, CLASSES) for v in values.T])
-        return values[: active[0]].sum(axis=0), moves * self.move, emitted
+        return values[: active[0]].sum(axis=0), moves * self.move, emitted, float(np.log10(scales).sum())
 
     def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 of the probability of each text's classes."""
@@ -204,41 +202,36 @@ def _begin(share: np.ndarray) -> HiddenMarkovModel:
     return HiddenMarkovModel(np.full(STATES, 1 / STATES), move, emit / emit.sum(axis=0))
 
 
-def _round(coded: DataFrame, model: HiddenMarkovModel, share: np.ndarray) -> HiddenMarkovModel:
-    """One Baum-Welch step over all given texts."""
+def _round(coded: DataFrame, model: HiddenMarkovModel, share: np.ndarray) -> tuple[HiddenMarkovModel, float]:
+    """One Baum-Welch step over all given texts, and their log10 probability before it."""
     columns = [f"s{i}" for i in range(STATES)]
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((CLASSES + STATES + 1, STATES))
+        total = np.zeros((CLASSES + STATES + 2, STATES))
         for batch in batches:
             for _, texts in _groups(batch["classes"].tolist()):
-                start, moves, emitted = model.expected_counts(texts)
-                total += np.vstack([emitted, moves, start])
+                start, moves, emitted, likelihood = model.expected_counts(texts)
+                total += np.vstack([emitted, moves, start, np.full(STATES, likelihood)])
         seen = np.flatnonzero(total.any(axis=1))
         yield pd.DataFrame(total[seen], columns=columns).assign(row=seen)
 
     schema = ", ".join([*(f"{c} double" for c in columns), "row long"])
     sums = coded.select("classes").mapInPandas(expect, schema).groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
-    total = np.zeros((CLASSES + STATES + 1, STATES))
+    total = np.zeros((CLASSES + STATES + 2, STATES))
     total[sums["row"].to_numpy()] = sums[columns].to_numpy()
     emit = total[:CLASSES] + PRIOR_TOKENS * share[:, None]
-    move, start = total[CLASSES:-1] + 0.1, total[-1] + 0.1
-    return HiddenMarkovModel(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+    move, start = total[CLASSES:-2] + 0.1, total[-2] + 0.1
+    return HiddenMarkovModel(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0)), float(total[-1, 0])
 
 
-def fit(coded: DataFrame, share: np.ndarray, documents: int) -> HiddenMarkovModel:
+def fit(coded: DataFrame, share: np.ndarray) -> HiddenMarkovModel:
     """Baum-Welch over coded training texts; without any, states emit by share alone."""
-    model = _begin(share)
-    if documents > START_DOCUMENTS:
-        part = coded.filter(F.pmod(F.xxhash64("row_key"), F.lit(1_000_000)) * F.lit(documents) < START_DOCUMENTS * 1_000_000)
-        first = cut_lineage(part.select("classes").coalesce(6))
-    else:
-        first = coded
-    for _ in range(START_ROUNDS):
-        model = _round(first, model, share)
-    for _ in range(FULL_ROUNDS):
-        model = _round(coded, model, share)
-    return model
+    model, before = _begin(share), -np.inf
+    while True:
+        model, likelihood = _round(coded, model, share)
+        if likelihood - before <= SETTLED * abs(likelihood):
+            return model
+        before = likelihood
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -255,7 +248,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     known = vocabulary(counts)
     coded = cut_lineage(code_documents(rows, known))
     share, training = known.class_share, coded.filter(~F.col("held_out"))
-    model = fit(training.select("row_key", "classes"), share, training.count())
+    model = fit(training, share)
 
     def score(packed: list[bytes]) -> tuple[np.ndarray]:
         result = np.empty(len(packed))

@@ -156,6 +156,14 @@ def test_forward_recursion_is_exact():
         assert got == pytest.approx(np.log10(state.sum()))
 
 
+def test_every_training_round_reads_all_documents(spark, monkeypatch):
+    pick, read, whole = np.random.default_rng(6), [], hmm._round
+    rows = spark.createDataFrame([(i, bytes(pick.integers(0, 200, 5).astype(np.uint16))) for i in range(4_500)], "row_key long, classes binary")
+    monkeypatch.setattr(hmm, "_round", lambda coded, *rest: (read.append(coded.count()), whole(coded, *rest))[1])
+    hmm.fit(rows, np.full(hmm.CLASSES, 1 / hmm.CLASSES))
+    assert len(read) > 1 and set(read) == {4_500}
+
+
 def test_language_model_scores_odd_rows(odd, empty):
     rows = hmm.score_documents(odd.withColumn("held_out", F.col("doc_id") % 2 == 0)).collect()
     assert len(rows) == odd.count() and all(np.isfinite(r.score) and r.n_known <= r.n_tokens for r in rows)
