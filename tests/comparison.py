@@ -13,7 +13,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("listen_log", "song_meta", "landing_lines", "log_jsonpaths")
+TABLES = ("listen_log", "song_meta", "landing_lines", "log_jsonpaths", "documents")
 
 
 def data_root() -> str:
