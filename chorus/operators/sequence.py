@@ -7,6 +7,7 @@ only thing that crosses buckets is one summary row per (key, bucket), which
 is scanned in a second, much smaller window.
 
 * ``with_previous`` attaches the preceding row's values.
+* ``next_times`` attaches the next greater time.
 * ``carry_max`` attaches the running maximum of a column, inclusive of peers
   in the order; with increasing values this is "the latest marked value so
   far", which is how segment starts are propagated to the rows after them.
@@ -75,6 +76,13 @@ def with_previous(
     return _unbucketed(out, bucket, kept)
 
 
+def next_times(times: DataFrame, keys: Sequence[str], ts: str, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Add next_ts, the next greater ``ts`` of the same key, to rows with distinct (keys, ts); null for the last."""
+    backwards = times.withColumn("_back", -F.col(ts)).withColumn("_later", F.struct(F.col(ts).alias("ts")))
+    found = with_previous(backwards, keys, ["_back"], ["_later"], -time_bucket(F.col(ts), bucket_ms), "_next")
+    return found.withColumn("next_ts", F.col("_next._later.ts")).drop("_back", "_later", "_next")
+
+
 def carry_max(
     df: DataFrame,
     keys: Sequence[str],

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chorus.operators import analytics as ops
+from chorus.operators import corrections, listening
 from chorus.operators import star as star_ops
-from chorus.plans.star import STAR_CTES_SQL, staging_inputs
-from chorus.sources.tables import listen_log
+from chorus.plans.star import FACT_SONGPLAY_STRICT_ROWS_SQL, STAR_CTES_SQL, staging_inputs
+from chorus.sources.tables import LISTEN_LOG_SCHEMA, listen_log, song_meta
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,3 +306,74 @@ FROM per_song p LEFT JOIN plays q ON q.artist IS NOT DISTINCT FROM p.artist AND
 def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thumbs up and down per (artist, song), credited to the song playing before the feedback."""
     return ops.song_feedback(listen_log(spark, data_dir))
+
+
+# Listening by the clock and the calendar -------------------------------------------------
+
+PEAK_LISTENERS_PER_HOUR_SQL = """
+WITH plays AS (SELECT userId, ts, CAST(floor(length) AS BIGINT) * 1000 AS ms FROM listen_log
+               WHERE page = 'NextSong' AND userId <> '' AND length IS NOT NULL),
+following AS (SELECT userId, ts, lead(ts) OVER (PARTITION BY userId ORDER BY ts) AS next_ts
+              FROM (SELECT DISTINCT userId, ts FROM plays)),
+spans AS (SELECT userId, ts AS from_ms, least(ts + ms, coalesce(next_ts, ts + ms)) AS to_ms
+          FROM plays JOIN following USING (userId, ts)),
+moments AS (SELECT ts - ts % 3600000 AS hour, ts AS moment FROM plays UNION SELECT ts - ts % 3600000, ts - ts % 3600000 FROM plays),
+counts AS (SELECT hour, moment, count(DISTINCT userId) AS n FROM moments LEFT JOIN spans ON from_ms <= moment AND moment < to_ms GROUP BY ALL)
+SELECT make_timestamp(hour * 1000) AS hour_start, max(n) AS peak, make_timestamp(-max((n, -moment))[2] * 1000) AS peak_at
+FROM counts GROUP BY hour
+"""
+
+SONG_SKIP_RATE_SQL = f"""
+WITH plays AS (SELECT DISTINCT {", ".join(f.name for f in LISTEN_LOG_SCHEMA.fields)} FROM listen_log WHERE page = 'NextSong' AND userId <> ''),
+judged AS (SELECT artist, song, ts, length, (SELECT min(n.ts) FROM plays n WHERE n.userId = p.userId AND n.sessionId = p.sessionId AND n.ts > p.ts) AS next_ts
+           FROM plays p)
+SELECT artist, song, count(*) AS judged, count(*) FILTER (WHERE next_ts - ts < 1000 * floor(length)) AS skipped,
+       count(*) FILTER (WHERE next_ts - ts < 1000 * floor(length)) / count(*) AS skip_rate
+FROM judged WHERE next_ts IS NOT NULL AND length IS NOT NULL GROUP BY artist, song
+"""
+
+WEEKLY_SONG_CHART_SQL = f"""
+WITH counts AS (SELECT CAST(date_trunc('week', start_time) AS DATE) AS week_start, song_id, count(*) AS plays
+                FROM ({FACT_SONGPLAY_STRICT_ROWS_SQL}) GROUP BY ALL),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY week_start ORDER BY plays DESC) AS INTEGER) AS rank FROM counts),
+chart AS (SELECT * FROM ranked WHERE rank <= 100)
+SELECT c.week_start, c.song_id, c.plays, c.rank, any_value(p.rank) FILTER (WHERE p.week_start = c.week_start - 7) AS last_rank,
+       min(p.rank) AS peak_rank, CAST(count(*) AS INTEGER) AS weeks_on_chart
+FROM chart c JOIN chart p ON p.song_id = c.song_id AND p.week_start <= c.week_start GROUP BY ALL
+"""
+
+
+def peak_listeners_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most users listening at one moment of each hour, and when that was."""
+    return listening.peak_listeners(listen_log(spark, data_dir))
+
+
+def song_skip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each song's plays that the listener left before the end."""
+    return listening.skip_rates(listen_log(spark, data_dir))
+
+
+def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly top 100 songs with last week's place, best place and weeks on the chart."""
+    events, songs = staging_inputs(spark, data_dir)
+    artist, song = star_ops.dim_artist(songs, check=False), star_ops.dim_song(songs, check=False)
+    return listening.weekly_chart(star_ops.fact_songplay(events, artist, song, match="strict", check=False))
+
+
+# Every misspelt pair against every catalogue pair.
+SONG_NAME_CORRECTIONS_SQL = """
+WITH known AS (SELECT DISTINCT artist_name, title FROM song_meta WHERE song_id IS NOT NULL),
+logged AS (SELECT artist, song, count(*) AS plays FROM listen_log
+           WHERE page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL GROUP BY ALL),
+missing AS (SELECT * FROM logged ANTI JOIN known ON artist_name = artist AND title = song),
+m AS (SELECT *, lower(trim(nfc_normalize(artist))) AS la, lower(trim(nfc_normalize(song))) AS lt FROM missing),
+k AS (SELECT *, lower(trim(nfc_normalize(artist_name))) AS ka, lower(trim(nfc_normalize(title))) AS kt FROM known),
+near AS (SELECT artist, song, artist_name, title, CAST(levenshtein(la, ka) + levenshtein(lt, kt) AS INTEGER) AS distance, plays
+         FROM m JOIN k ON abs(length(la) - length(ka)) + abs(length(lt) - length(kt)) <= 2)
+SELECT * FROM near WHERE distance <= 2 QUALIFY distance = min(distance) OVER (PARTITION BY artist, song)
+"""
+
+
+def song_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue songs that misspelt plays probably mean, at most two typing errors away."""
+    return corrections.song_name_corrections(listen_log(spark, data_dir), song_meta(spark, data_dir))

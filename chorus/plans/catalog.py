@@ -17,6 +17,7 @@ insert rules of the warehouse:
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,14 @@ from chorus.operators.quality import enforce_not_null
 from chorus.specs import ALL_TABLES, DROP_ORDER, TableSpec
 
 
+# Parquet tables drop NOT NULL, so the rule is stored as the column's comment.
+REQUIRED = "required"
+
+COLUMNS_SCHEMA = (
+    "table_name STRING, ordinal INT, column_name STRING, data_type STRING, is_required BOOLEAN, row_count BIGINT"
+)
+
+
 def _ident(name: str) -> str:
     return f"`{name}`"
 
@@ -56,7 +65,8 @@ class Warehouse:
 
     def create_table(self, spec: TableSpec) -> None:
         """``CREATE TABLE IF NOT EXISTS`` with the spec's columns and layout."""
-        cols = ", ".join(f"{_ident(c)} {t.simpleString()}" for c, t in spec.columns)
+        rule = {c: f" COMMENT '{REQUIRED}'" for c in spec.required}
+        cols = ", ".join(f"{_ident(c)} {t.simpleString()}{rule.get(c, '')}" for c, t in spec.columns)
         layout = ""
         if spec.bucket_by:
             layout = f" CLUSTERED BY ({', '.join(spec.bucket_by)})"
@@ -79,6 +89,15 @@ class Warehouse:
         for spec in ALL_TABLES:
             self.create_table(spec)
 
+    def columns(self, specs=ALL_TABLES) -> DataFrame:
+        """One row per column of the stored tables, as the catalogue has them, with the table's row count."""
+        rows = []
+        for spec in specs:
+            n = self.count(spec)
+            listed = self.spark.catalog.listColumns(self.qualified(spec))
+            rows += [(spec.name, i, c.name, c.dataType, c.description == REQUIRED, n) for i, c in enumerate(listed, 1)]
+        return self.spark.createDataFrame(rows, COLUMNS_SCHEMA)
+
     # Reads ---------------------------------------------------------------
 
     def table(self, spec: TableSpec | str) -> DataFrame:
@@ -108,3 +127,25 @@ class Warehouse:
     def insert_append(self, df: DataFrame, spec: TableSpec) -> None:
         """Append ``df`` to the table, all or nothing."""
         self.prepare(df, spec).write.insertInto(self.qualified(spec))
+
+    def replace_rows(self, df: DataFrame, spec: TableSpec) -> None:
+        """Make ``df`` the table's only rows; it may read the table itself.
+
+        The rows are written to a table beside it, which takes its name once complete.
+        """
+        beside = self._beside(spec)
+        self.drop_table(beside)
+        self.create_table(beside)
+        self.insert_append(df, beside)
+        self.drop_table(spec)
+        self.finish_replacing(spec)
+
+    def finish_replacing(self, spec: TableSpec) -> None:
+        """Give a complete replacement its name, if a run stopped after it had dropped the old table."""
+        beside = self._beside(spec)
+        exists = lambda s: self.spark.catalog.tableExists(self.qualified(s))
+        if exists(beside) and not exists(spec):
+            self.spark.sql(f"ALTER TABLE {self.qualified(beside)} RENAME TO {self.qualified(spec)}")
+
+    def _beside(self, spec: TableSpec) -> TableSpec:
+        return replace(spec, name=f"{spec.name}__next")

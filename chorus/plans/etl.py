@@ -11,6 +11,7 @@ failure stops the run and leaves the earlier tables loaded.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -161,6 +162,20 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_counts(wh)
 
 
+def reset_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all tables, then drop and recreate them empty; the new tables' columns.
+
+    A load that fails on the way leaves some tables filled, which the reset clears as well.
+    """
+    wh = new_warehouse(spark, "reset-schema")
+    try:
+        run_etl(wh, listen_log(spark, data_dir), song_meta(spark, data_dir))
+    except PySparkException as error:
+        print(f"The load before the reset stopped: {str(error).splitlines()[0]}")
+    wh.reset_schema()
+    return wh.columns()
+
+
 def rerun_etl_no_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two loads without a reset: staging and dimensions double, the fact stays."""
     wh = new_warehouse(spark, "rerun")

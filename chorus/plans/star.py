@@ -9,8 +9,11 @@ give the tests an independent answer to compare with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chorus.functions.timeparts import timestamp_to_epoch_ms
 from chorus.operators import star as ops
+from chorus.operators.replicas import REPLICA_BYTES, join_replicated
 from chorus.sources.staging import staging_events_from_log, staging_songs_from_meta
 from chorus.sources.tables import listen_log, song_meta
 
@@ -136,3 +139,33 @@ def fact_songplay_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song-play fact matching only song and artist pairs that belong together."""
     events, songs = staging_inputs(spark, data_dir)
     return ops.fact_songplay(events, ops.dim_artist(songs), ops.dim_song(songs), match="strict")
+
+
+WIDE_FACT_SQL = STAR_CTES_SQL + """
+SELECT f.start_time, f.user_id, u.first_name, u.last_name, u.gender, u.level AS user_level, f.level, f.song_id, f.artist_id,
+       a.name AS artist_name, a.location AS artist_location, f.session_id, f.location, f.user_agent,
+       t.hour, t.day, t.week, t.month, t.year, t.weekday
+FROM fact f JOIN users u ON u.user_id = f.user_id JOIN artist a ON a.artist_id = f.artist_id
+JOIN time_dim t ON t.start_time = epoch_us(f.start_time) // 1000
+"""
+
+WIDE_FACT_COLUMNS = (
+    "start_time", "user_id", "first_name", "last_name", "gender", "user_level", "level", "song_id", "artist_id", "artist_name",
+    "artist_location", "session_id", "location", "user_agent", "hour", "day", "week", "month", "year", "weekday",
+)
+
+
+def wide_fact(spark: SparkSession, data_dir: str, limit: int = REPLICA_BYTES) -> DataFrame:
+    """Every fact row with its user, artist and time attributes; dimensions up to ``limit`` bytes are replicated.
+
+    A user with two levels, or an artist with two locations, gives each fact row twice.
+    """
+    events, songs = staging_inputs(spark, data_dir)
+    artist = ops.dim_artist(songs, check=False)
+    fact = ops.fact_candidates(events, artist, ops.dim_song(songs, check=False))
+    users = ops.dim_users(events, check=False).withColumnRenamed("level", "user_level")
+    artists = artist.select("artist_id", F.col("name").alias("artist_name"), F.col("location").alias("artist_location"))
+    time = ops.dim_time(events, check=False).withColumnRenamed("start_time", "start_ms")
+    joined = join_replicated(join_replicated(fact, users, "user_id", limit), artists, "artist_id", limit)
+    joined = join_replicated(joined.withColumn("start_ms", timestamp_to_epoch_ms("start_time")), time, "start_ms", limit)
+    return joined.select(*WIDE_FACT_COLUMNS)
