@@ -21,6 +21,8 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -81,7 +83,7 @@ class Vocabulary:
     ending_total: np.ndarray
     ending_distinct: np.ndarray
 
-    @property
+    @cached_property
     def class_of_rank(self) -> np.ndarray:
         return np.array([r if r < OWN_CLASS else _ending(t) for t, r in self.ranks.items()], np.uint16)
 
@@ -93,7 +95,11 @@ class Vocabulary:
         smooth = np.concatenate([own, self.ending_total]) + UNSEEN
         return smooth / smooth.sum()
 
-    @property
+    @cached_property
+    def log_counts(self) -> np.ndarray:
+        return np.log10(self.counts + UNSEEN)
+
+    @cached_property
     def ending_size(self) -> np.ndarray:
         return np.log10(self.ending_total + UNSEEN * (self.ending_distinct + 1))
 
@@ -118,10 +124,10 @@ def code_documents(documents: DataFrame, known: Vocabulary) -> DataFrame:
     """Texts as class numbers, with the sums that frequent tokens add to the scores and the rare tokens left over."""
 
     def code(texts: list[str]) -> zip:
-        class_of, log_counts, sizes, rows = known.class_of_rank, np.log10(known.counts + UNSEEN), known.ending_size, []
+        class_of, log_counts, sizes, rows = known.class_of_rank, known.log_counts, known.ending_size, []
         for text in texts:
             words = tokens(text)
-            ranks = np.fromiter((known.ranks.get(w, -1) for w in words), np.int64, len(words))
+            ranks = np.fromiter(map(known.ranks.get, words, repeat(-1)), np.int64, len(words))
             absent = np.flatnonzero(ranks < 0)
             rest = [words[i] for i in absent.tolist()]
             classes = class_of[ranks] if len(class_of) else np.zeros(len(words), np.uint16)
@@ -136,11 +142,14 @@ def code_documents(documents: DataFrame, known: Vocabulary) -> DataFrame:
 
 
 def _groups(packed: Sequence[bytes]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """Texts in groups of about GROUP_TOKENS tokens, longest first, with their places."""
-    sizes = np.array([len(c) // 2 for c in packed])
-    for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // GROUP_TOKENS)) + 1):
+    """Texts in groups of about GROUP_TOKENS tokens, longest first, with their places.
+
+    A group takes as many steps as its longest text has tokens, so texts of like length go together.
+    """
+    sizes = np.array([len(c) // 2 for c in packed], np.int64)
+    order = np.argsort(-sizes, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // GROUP_TOKENS)) + 1):
         if len(rows):
-            rows = rows[np.argsort(-sizes[rows], kind="stable")]
             yield rows, [np.frombuffer(packed[i], np.uint16) for i in rows]
 
 
@@ -184,7 +193,7 @@ class HiddenMarkovModel:
                 moves += values[first[t] : first[t] + len(later)].T @ later
             later = self.emit[classes[now]] * back / scales[now, None]
             values[now] *= back
-        emitted = np.column_stack([np.bincount(classes, v, CLASSES) for v in values.T])
+        emitted = np.column_stack([np.bincount(classes, v, CLASSES) for v in np.ascontiguousarray(values.T)])
         return values[: active[0]].sum(axis=0), moves * self.move, emitted, float(np.log10(scales).sum())
 
     def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:

@@ -37,6 +37,11 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0)).cast("int")
 
 
+def columns_of(rows: DataFrame, *left_out: str) -> list[Column]:
+    """The columns of a table, whatever characters their names have."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns if name not in left_out]
+
+
 def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A DataFrame of a few rows that the driver holds, as a literal in the plan."""
     return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
@@ -110,5 +115,7 @@ def add_columns(rows: DataFrame, source: str, added: str, compute: Callable[[lis
         # The worker lives on for later stages, beside the memory that they need.
         pa.default_memory_pool().release_unused()
 
-    given = rows if keep else rows.select(*order, source)
+    given = rows if keep else rows.select(*columns_of(kept), source)
+    # Spark looks these columns up by name, which fails for names with dots.
+    given = given.toDF(*[f"c{i}" for i in range(len(given.columns))])
     return given.mapInArrow(each, StructType([*kept.schema.fields, *columns.fields]))
