@@ -69,5 +69,7 @@ def hash_sample(df: DataFrame, fraction: float, seed: int, columns: Sequence[str
     Identical rows share a decision, since nothing else tells them apart.
     """
     cols = list(columns) if columns is not None else df.columns
-    u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(SAMPLE_RESOLUTION))
+    # The hash passes over nulls, so which columns are null is hashed as well.
+    values = [part for c in cols for part in (F.col(c), F.col(c).isNull())]
+    u = F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(SAMPLE_RESOLUTION))
     return df.where(u < F.lit(int(round(fraction * SAMPLE_RESOLUTION))))

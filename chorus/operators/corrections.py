@@ -13,8 +13,8 @@ middle third, which has then moved by one place at most.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,42 +23,49 @@ from chorus.functions.text import loose_key
 from chorus.operators.star import plays
 
 MOST_EDITS = 2
+PLACE = ("longer", "number", "moved")
 
 
-def _piece(text: Column, length: Column, pieces: int, number: int, moved: Column | int = 0) -> Column:
-    """The numbered piece of a text of this length, taken from another text as if it had moved; null if outside."""
-    start, end = F.floor(length * number / pieces), F.floor(length * (number + 1) / pieces)
-    inside = (length >= 0) & (start + moved >= 0) & (end + moved <= F.char_length(text))
-    piece = F.substring(text, (start + moved + 1).cast("int"), (end - start).cast("int"))
-    return F.when(inside, F.struct(length.cast("int").alias("length"), F.lit(number).alias("number"), piece.alias("piece")))
+def _pieces(text: Column, edits: int, places: list[tuple[int, int, int]]) -> Column:
+    """Pieces of a text, each with its number and the length of the text that it is looked up in.
 
+    A place says by how many characters that text is longer, which of its ``edits`` + 1
+    pieces is meant, and by how many characters this has moved.
+    """
+    wanted = F.expr(f"from_json('{json.dumps([dict(zip(PLACE, p, strict=True)) for p in places])}', 'array<struct<longer int, number int, moved int>>')")
+
+    def piece(place: Column) -> Column:
+        length = F.char_length(text) + place["longer"]
+        start, end = (F.floor(length * n / (edits + 1)) for n in (place["number"], place["number"] + 1))
+        first = start + place["moved"]
+        inside = (length >= 0) & (first >= 0) & (end + place["moved"] <= F.char_length(text))
+        found = F.substring(text, (first + 1).cast("int"), (end - start).cast("int"))
+        return F.when(inside, F.struct(length.alias("length"), place["number"].alias("number"), found.alias("piece")))
 
-def _own(text: Column, edits: int) -> list[Column]:
-    """The pieces under which a text can be found."""
-    return [_piece(text, F.char_length(text), edits + 1, i) for i in range(edits + 1)]
+    return F.array_compact(F.transform(wanted, piece))
 
 
-def _sought(text: Column, edits: int) -> list[Column]:
-    """The pieces that texts so many edits away would be found under."""
-    found = []
-    for longer in range(-edits, edits + 1):
-        length = F.char_length(text) + longer
-        found += [_piece(text, length, edits + 1, 0), _piece(text, length, edits + 1, edits, F.lit(-longer))]
-        if edits == 2:
-            found += [_piece(text, length, 3, 1, moved) for moved in (-1, 0, 1)]
-    return found
+def _own(edits: int) -> list[tuple[int, int, int]]:
+    """The places of a text's own pieces."""
+    return [(0, number, 0) for number in range(edits + 1)]
 
 
-def _key(kind: str, *parts: Column) -> Column:
-    """Hash of a kind of key and its parts, or null if a part is."""
-    return F.when(reduce(Column.__and__, [p.isNotNull() for p in parts]), F.xxhash64(F.lit(kind), *parts))
+def _sought(edits: int) -> list[tuple[int, int, int]]:
+    """The places at which texts up to so many edits away have a piece that this text shares."""
+    lengths = range(-edits, edits + 1)
+    outer = [place for n in lengths for place in ((n, 0, 0), (n, edits, -n))]
+    return outer + [(n, 1, moved) for n in lengths for moved in (-1, 0, 1) if edits == 2]
 
 
-def _keys(artist: Column, title: Column, pieces: Callable[[Column, int], list[Column]]) -> Column:
-    """Hashes of all keys of a pair; ``pieces`` gives those of one text for a number of edits."""
-    keys = [_key("artist", artist, p) for p in pieces(title, 2)] + [_key("title", title, p) for p in pieces(artist, 2)]
-    keys += [_key("both", a, t) for a in pieces(artist, 1) for t in pieces(title, 1)]
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+def _with_keys(pairs: DataFrame, places: Callable[[int], list[tuple[int, int, int]]]) -> DataFrame:
+    """Pairs with comparable texts a and t, repeated for each ``key`` under which they look each other up."""
+    cut = {f"{c}{edits}": _pieces(F.col(c), edits, places(edits)) for c in ("a", "t") for edits in (1, 2)}
+    keys = F.concat(
+        F.transform("t2", lambda p: F.xxhash64(F.lit("artist"), "a", p)),
+        F.transform("a2", lambda p: F.xxhash64(F.lit("title"), "t", p)),
+        F.flatten(F.transform("a1", lambda a: F.transform("t1", lambda t: F.xxhash64(F.lit("both"), a, t)))),
+    )
+    return pairs.withColumns(cut).withColumn("key", F.explode(F.array_distinct(keys))).drop(*cut)
 
 
 def _normalised(pairs: DataFrame, artist: str, title: str) -> DataFrame:
@@ -79,10 +86,9 @@ def song_name_corrections(log: DataFrame, song_meta: DataFrame) -> DataFrame:
     logged = plays(log).where(F.col("artist").isNotNull() & F.col("song").isNotNull()).groupBy("artist", "song").agg(F.count("*").alias("plays"))
     exact = (F.col("artist") == F.col("artist_name")) & (F.col("song") == F.col("title"))
     missing = _normalised(logged.join(catalogue, exact, "left_anti"), "artist", "song")
-    known = _normalised(catalogue.where(F.col("title").isNotNull()), "artist_name", "title").withColumnsRenamed({"a": "known_a", "t": "known_t"})
+    known = _normalised(catalogue.where(F.col("title").isNotNull()), "artist_name", "title")
 
-    sought = missing.withColumn("key", F.explode(_keys(F.col("a"), F.col("t"), _sought)))
-    own = known.withColumn("key", F.explode(_keys(F.col("known_a"), F.col("known_t"), _own)))
+    sought, own = _with_keys(missing, _sought), _with_keys(known, _own).withColumnsRenamed({"a": "known_a", "t": "known_t"})
     edits = F.levenshtein("a", "known_a", MOST_EDITS), F.levenshtein("t", "known_t", MOST_EDITS)
     near = (edits[0] >= 0) & (edits[1] >= 0) & (edits[0] + edits[1] <= MOST_EDITS)
     found = sought.join(own, "key").where(near)

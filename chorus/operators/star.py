@@ -32,6 +32,7 @@ from chorus.functions.timeparts import (
     year_part,
 )
 from chorus.operators.quality import enforce_not_null
+from chorus.operators.replicas import placed
 from chorus.specs import ARTIST, SONG, SONGPLAY, TIME, USERS, TableSpec
 
 PLAY_PAGE = "NextSong"
@@ -201,6 +202,19 @@ def guard_against(candidates: DataFrame, existing: DataFrame, guard: str = "sess
     return candidates.join(existing.select(*keys), keys, "left_anti")
 
 
+def already_stored(staging_events: DataFrame, existing: DataFrame, guard: str = "session") -> DataFrame:
+    """The guard keys of a batch's plays that the stored fact has, once each.
+
+    The batch's keys go to the stored fact, so that only those that match are moved and
+    a load's cost follows its own size. The stored rows are read, but just their keys.
+    """
+    keys = list(GUARD_KEYS[guard])
+    batch = plays(staging_events).select(
+        F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id"), epoch_ms_to_timestamp("ts").alias("start_time")
+    )
+    return existing.select(*keys).join(placed(batch.select(*keys).distinct()), keys, "left_semi").distinct()
+
+
 def with_surrogate_id(df: DataFrame, name: str = "songplay_id", start: int = 0) -> DataFrame:
     """Unique, increasing but not dense ids starting at ``start``, computed per partition."""
     return df.withColumn(name, F.monotonically_increasing_id() + F.lit(start))
@@ -219,7 +233,7 @@ def fact_songplay(
     """The song-play fact, less the plays the reload guard says are already stored."""
     candidates = fact_candidates(staging_events, artist, song, match)
     if existing is not None:
-        candidates = guard_against(candidates, existing, guard)
+        candidates = guard_against(candidates, already_stored(staging_events, existing, guard), guard)
     return _checked(with_surrogate_id(candidates, start=id_start), SONGPLAY, check)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from comparison import assert_same_rows, data_dir
 
+from chorus.plans import etl
 from chorus.plans import incremental as inc
+from chorus.sources.tables import listen_log, song_meta
 
 
 @pytest.mark.parametrize(
@@ -27,9 +29,12 @@ def test_fact_loads(spark, job, sql):
 
 
 def test_added_ids_continue_above_stored(spark):
-    folder = data_dir("sf0.001")
-    added = inc.fact_songplay_incremental_session(spark, folder)
-    assert added.count() > 0
+    wh = etl.new_warehouse(spark, "ids-test")
+    etl.run_etl(wh, inc.before_cutoff(listen_log(spark, data_dir("sf0.001"))), song_meta(spark, data_dir("sf0.001")))
+    stored = {r.songplay_id for r in wh.table("songplay").collect()}
+    etl.run_etl(wh, listen_log(spark, data_dir("sf0.001")), song_meta(spark, data_dir("sf0.001")))
+    ids = [r.songplay_id for r in wh.table("songplay").collect()]
+    assert len(set(ids)) == len(ids) > len(stored) and stored < set(ids) and min(set(ids) - stored) > max(stored)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

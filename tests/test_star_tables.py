@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from comparison import assert_same_rows, data_dir
 
+from chorus.operators.star import already_stored
 from chorus.plans import star
 
 
@@ -53,3 +54,14 @@ def test_users_fail_on_null_required_column(spark):
     # The odd copy has logged-in records without names, which must fail the insert.
     with pytest.raises(Exception, match="NOT_NULL_VIOLATION"):
         star.dim_users(spark, data_dir("odd")).collect()
+
+
+def test_a_load_moves_only_its_own_stored_keys(spark):
+    # Made-up history of many users, and a batch of two of them.
+    history = spark.range(5_000).selectExpr("int(id % 50) user_id", "int(id % 7) session_id", "timestamp_ntz'2026-01-01 00:00:00' start_time")
+    rows = [("NextSong", 3, 1, 0), ("NextSong", 3, 99, 0), ("NextSong", None, 1, 0), ("Home", 4, 1, 0)]
+    batch = spark.createDataFrame(rows, "page string, userId int, sessionId int, ts long")
+    stored = already_stored(batch, history)
+    assert [tuple(r) for r in stored.collect()] == [(3, 1)]
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
