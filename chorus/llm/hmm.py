@@ -183,18 +183,23 @@ class HiddenMarkovModel:
     def expected_counts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
         """Baum-Welch counts of one group of texts: first states, moves, emissions; and its log10 probability."""
         classes, first, values, scales = self.forward(texts)
-        active, moves = np.diff(first), np.zeros_like(self.move)
-        later = np.ones((0, len(self.start)))
+        active, moves = np.diff(first), np.zeros(self.move.shape)
+        scales, kind = scales.astype(self.emit.dtype), self.emit.dtype
+        later = np.ones((0, len(self.start)), kind)
         for t in range(len(active) - 1, -1, -1):
             now = slice(first[t], first[t + 1])
-            back = np.ones((active[t], len(self.start)))
+            back = np.ones((active[t], len(self.start)), kind)
             if len(later):
                 back[: len(later)] = later @ self.move.T
                 moves += values[first[t] : first[t] + len(later)].T @ later
             later = self.emit[classes[now]] * back / scales[now, None]
             values[now] *= back
         emitted = np.column_stack([np.bincount(classes, v, CLASSES) for v in np.ascontiguousarray(values.T)])
-        return values[: active[0]].sum(axis=0), moves * self.move, emitted, float(np.log10(scales).sum())
+        return values[: active[0]].sum(axis=0), moves * self.move, emitted, float(np.log10(scales).sum(dtype=float))
+
+    def single_precision(self) -> HiddenMarkovModel:
+        """The model in single precision, which is enough for expected counts and moves half the memory."""
+        return HiddenMarkovModel(*(x.astype(np.float32) for x in (self.start, self.move, self.emit)))
 
     def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 of the probability of each text's classes."""
@@ -216,10 +221,10 @@ def _round(coded: DataFrame, model: HiddenMarkovModel, share: np.ndarray) -> tup
     columns = [f"s{i}" for i in range(STATES)]
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((CLASSES + STATES + 2, STATES))
+        total, quick = np.zeros((CLASSES + STATES + 2, STATES)), model.single_precision()
         for batch in batches:
             for _, texts in _groups(batch["classes"].tolist()):
-                start, moves, emitted, likelihood = model.expected_counts(texts)
+                start, moves, emitted, likelihood = quick.expected_counts(texts)
                 total += np.vstack([emitted, moves, start, np.full(STATES, likelihood)])
         seen = np.flatnonzero(total.any(axis=1))
         yield pd.DataFrame(total[seen], columns=columns).assign(row=seen)

@@ -267,3 +267,26 @@ def test_sibling_licenses_keep_their_names(spark):
     texts |= {licenses.LICENSE_TEXTS[name]: name for name in licenses.LICENSE_TEXTS}
     found = {r.doc_id: [f.license for f in r.found] for r in licenses.scan_licenses(table(spark, list(texts))).collect()}
     assert found == {i: [name] if name else [] for i, name in enumerate(texts.values())}
+
+
+def test_expected_counts_equal_a_sum_over_all_paths():
+    # A made-up model of the first five classes and four states that are used.
+    pick = np.random.default_rng(2)
+    emit = pick.random((hmm.CLASSES, 4))
+    model = hmm.HiddenMarkovModel(np.full(4, 0.25), pick.dirichlet(np.ones(4), 4), emit / emit.sum(axis=0))
+    texts = [np.array(t, np.uint16) for t in ([1, 0, 4, 4], [2, 3, 1], [0])]
+    starts, moves, emitted, total = np.zeros(4), np.zeros((4, 4)), np.zeros((hmm.CLASSES, 4)), 0.0
+    for text in texts:
+        paths = np.array(np.meshgrid(*[range(4)] * len(text))).reshape(len(text), -1).T
+        weights = np.array([
+            model.start[p[0]] * np.prod(model.move[p[:-1], p[1:]]) * np.prod(model.emit[text, p]) for p in paths
+        ])
+        total += np.log10(weights.sum())
+        for path, weight in zip(paths, weights / weights.sum(), strict=True):
+            starts[path[0]] += weight
+            np.add.at(moves, (path[:-1], path[1:]), weight)
+            np.add.at(emitted, (text, path), weight)
+    for one, exact in ((model, 1e-9), (model.single_precision(), 1e-4)):
+        got = one.expected_counts(texts)
+        for have, want in zip(got, (starts, moves, emitted, total), strict=True):
+            np.testing.assert_allclose(have, want, rtol=exact, atol=exact)
