@@ -75,6 +75,25 @@ def skip_rates(log: DataFrame) -> DataFrame:
     return counts.withColumn("skip_rate", F.col("skipped") / F.col("judged"))
 
 
+def payout_shares(fact: DataFrame) -> DataFrame:
+    """Each artist's share of a month's subscription money: month, artist_id, plays, pooled_share, listener_share.
+
+    pooled_share divides the money by plays. listener_share gives every subscriber an equal
+    part, which their own plays divide, so heavy listeners weigh no more than others.
+    """
+    month = F.trunc("start_time", "month").alias("month")
+    by_user = fact.where("level = 'paid'").groupBy(month, "user_id", "artist_id").agg(F.count("*").alias("plays"))
+    by_user = cut_lineage(by_user)
+    users = by_user.groupBy("month", "user_id").agg(F.sum("plays").alias("user_plays"))
+    months = users.groupBy("month").agg(F.sum("user_plays").alias("month_plays"), F.count("*").alias("subscribers"))
+    users = users.withColumnsRenamed({"month": "in_month", "user_id": "subscriber"})
+    same_user = (F.col("month") == F.col("in_month")) & F.col("user_id").eqNullSafe(F.col("subscriber"))
+    parts = by_user.join(users, same_user).withColumn("part", F.col("plays") / F.col("user_plays"))
+    totals = parts.groupBy("month", "artist_id").agg(F.sum("plays").alias("plays"), F.sum("part").alias("part"))
+    pooled, own = F.col("plays") / F.col("month_plays"), F.col("part") / F.col("subscribers")
+    return totals.join(F.broadcast(months), "month").select("month", "artist_id", "plays", pooled.alias("pooled_share"), own.alias("listener_share"))
+
+
 def weekly_chart(fact: DataFrame, places: int = CHART_PLACES) -> DataFrame:
     """Each week's most played songs and their past: week_start, song_id, plays, rank, last_rank, peak_rank, weeks_on_chart.
 

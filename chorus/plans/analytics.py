@@ -353,11 +353,31 @@ def song_skip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening.skip_rates(listen_log(spark, data_dir))
 
 
-def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly top 100 songs with last week's place, best place and weeks on the chart."""
+ARTIST_PAYOUT_SHARES_SQL = f"""
+WITH paid AS (SELECT CAST(date_trunc('month', start_time) AS DATE) AS month, artist_id, user_id
+              FROM ({FACT_SONGPLAY_STRICT_ROWS_SQL}) WHERE level = 'paid'),
+weighted AS (SELECT month, artist_id, 1 / count(*) OVER (PARTITION BY month, user_id) AS part FROM paid),
+months AS (SELECT month, count(*) AS plays, count(DISTINCT coalesce(user_id, -1)) AS users FROM paid GROUP BY month)
+SELECT w.month, artist_id, count(*) AS plays, count(*) / any_value(m.plays) AS pooled_share, sum(part) / any_value(m.users) AS listener_share
+FROM weighted w JOIN months m ON m.month = w.month GROUP BY ALL
+"""
+
+
+def _strict_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays matched to a song and its own artist, before any null check."""
     events, songs = staging_inputs(spark, data_dir)
     artist, song = star_ops.dim_artist(songs, check=False), star_ops.dim_song(songs, check=False)
-    return listening.weekly_chart(star_ops.fact_songplay(events, artist, song, match="strict", check=False))
+    return star_ops.fact_songplay(events, artist, song, match="strict", check=False)
+
+
+def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly top 100 songs with last week's place, best place and weeks on the chart."""
+    return listening.weekly_chart(_strict_fact(spark, data_dir))
+
+
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's subscription money split among artists, by all plays and by each subscriber's own."""
+    return listening.payout_shares(_strict_fact(spark, data_dir))
 
 
 # Every misspelt pair against every catalogue pair.

@@ -17,6 +17,7 @@ JOBS = [
     (a.peak_listeners_per_hour, a.PEAK_LISTENERS_PER_HOUR_SQL),
     (a.song_skip_rate, a.SONG_SKIP_RATE_SQL),
     (a.weekly_song_chart, a.WEEKLY_SONG_CHART_SQL),
+    (a.artist_payout_shares, a.ARTIST_PAYOUT_SHARES_SQL),
     (a.song_name_corrections, a.SONG_NAME_CORRECTIONS_SQL),
 ]
 
