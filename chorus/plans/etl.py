@@ -11,6 +11,8 @@ failure stops the run and leaves the earlier tables loaded.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -171,7 +173,7 @@ def reset_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         run_etl(wh, listen_log(spark, data_dir), song_meta(spark, data_dir))
     except PySparkException as error:
-        print(f"The load before the reset stopped: {str(error).splitlines()[0]}")
+        logging.getLogger(__name__).warning("The load before the reset stopped: %s", error)
     wh.reset_schema()
     return wh.columns()
 
