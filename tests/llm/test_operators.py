@@ -254,6 +254,30 @@ def test_licenses_are_found_in_place(spark, odd):
     assert all(r.found == [] for r in licenses.scan_licenses(odd).collect())
 
 
+def test_licenses_are_followed_over_gaps(spark, empty):
+    # Licence texts with made-up words added, left out and changed.
+    words = licenses.LICENSE_TEXTS["MIT"].split()
+    added, cut = [*words[:60], *prose(4, 25).split(), *words[60:]], [*words[:100], *words[125:]]
+    both = [*cut[:40], *prose(5, 70).split(), *cut[40:90], "changed", *cut[91:]]
+    texts = [" ".join([*prose(6, 30).split(), *each]) for each in (added, cut, both, [*words, *prose(7, 5).split(), *added])]
+    found = {r.doc_id: r.found for r in licenses.scan_licenses(table(spark, texts)).collect()}
+    assert [[f.license for f in found[i]] for i in range(4)] == [["MIT"], ["MIT"], ["MIT"], ["MIT", "MIT"]]
+
+    def read(text):
+        return re.findall(r"\w+", text.lower())
+
+    template = read(licenses.LICENSE_TEXTS["MIT"])
+    for i, text in enumerate(texts[:3]):
+        row = [0] * (len(read(text)) + 1)
+        for word in template:
+            new = [0]
+            for j, other in enumerate(read(text)):
+                new.append(row[j] + 1 if word == other else max(row[j + 1], new[j]))
+            row = new
+        assert found[i][0].coverage == row[-1] / len(template)
+    assert licenses.scan_licenses(empty).count() == 0
+
+
 def test_sibling_licenses_keep_their_names(spark):
     header = licenses.LICENSE_TEXTS["GPL-3.0-or-later"]
     texts = {
