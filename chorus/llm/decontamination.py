@@ -116,7 +116,9 @@ def benchmark_overlap(
             .filter((F.col("at") < 0) | (fits & same))
             .select("doc_id", "text_hash", F.size("w").alias("n_words"), start.alias("start"), "tokens")
         )
-    hits = reduce(DataFrame.unionAll, rows).join(windows, "tokens", "left")
+    # A document's own row matches no window; a key of its own keeps such rows from meeting in one task.
+    own = F.array(F.concat(F.lit(" "), F.xxhash64("doc_id", "text_hash").cast("string")))
+    hits = reduce(DataFrame.unionAll, rows).withColumn("tokens", F.coalesce("tokens", own)).join(windows, "tokens", "left")
 
     span = F.struct("start", (F.col("start") + F.size("tokens")).alias("end"))
     grouped = hits.groupBy("doc_id", "text_hash").agg(

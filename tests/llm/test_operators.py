@@ -70,6 +70,20 @@ def test_decontamination_matches_brute_force(spark, odd, empty):
     assert decontamination.benchmark_overlap(odd, items.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_documents_without_hits_are_spread_over_tasks(spark, monkeypatch):
+    items = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
+    joined, join = [], type(items).join
+
+    def watch(left, right, on=None, how=None):
+        if how == "left" and "item_id" in right.columns:
+            joined.append(left)
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(type(items), "join", watch)
+    decontamination.benchmark_overlap(table(spark, [prose(i % 50) for i in range(400)]), items)
+    assert joined[0].filter("start is null").select("tokens").distinct().count() == 400
+
+
 def test_exact_duplicates_of_odd_rows(odd, empty):
     got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in dedup.exact_duplicates(odd).collect()}
     assert (0, 1, 2, False) in got and (1, 1, 2, True) in got
