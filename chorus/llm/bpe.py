@@ -1,12 +1,14 @@
 """Byte-level BPE encoding and decoding of whole corpora.
 
-Words repeat, so the corpus is encoded word by word. All texts are split into
-pre-tokens, which one shuffle reduces to the distinct words with their counts, and
-each repeated word is encoded once. The ids of the most frequent ``DICTIONARY_WORDS``
-words are joined back to the positions of their words in every text as a broadcast
-table; a word outside it is encoded where it stands. Texts and positions stay in
-place, and no shuffle carries more than distinct words. Decoding joins ids with the
-table of token bytes.
+Words repeat, so each distinct word is encoded once. Texts are cut into blocks of about
+``BLOCK_WORDS`` pre-tokens. A block lists its distinct words, and every position in its
+texts is the number of a word in that list. The lists are exploded and one shuffle brings
+equal words together, sorted, where each distinct word is encoded. A second shuffle joins
+the ids back to their block, and the texts are put together by position.
+
+A word has one row per block however often it occurs, so frequent words burden no task.
+Decoding joins the ids with the table of token bytes, which is as small as the vocabulary
+and goes to every task.
 """
 
 from __future__ import annotations
@@ -14,25 +16,31 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections import Counter
+import zlib
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count, islice
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from chorus.llm.texts import add_columns, most_frequent, read_table
-from chorus.session import cut_lineage
+from chorus.llm.texts import add_columns, read_table
+from chorus.session import new_workspace
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ASCII_PATTERN = (
     r" ?[A-Za-z]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 )
 VOCABULARY = "byte_bpe_50k.tiktoken"
-DICTIONARY_WORDS = 200_000
-COUNTER_WORDS = 500_000
+BLOCK_WORDS = 5_000_000
+BLOCKS = "block long, first long, words array<string>, places binary"
 ID_BYTES = 4
 
 
@@ -63,62 +71,85 @@ class WordCoder:
         return b"".join(i.to_bytes(ID_BYTES, "little") for i in self._encoding.encode_ordinary(word))
 
 
-def count_words(documents: DataFrame) -> DataFrame:
-    """The distinct pre-tokens of all texts: word, n."""
+class _Numbering:
+    """Numbers the distinct words of each block of texts, as the columns of ``BLOCKS``.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                seen.update(split(text))
-                if len(seen) > COUNTER_WORDS:
-                    yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
-                    seen = Counter()
-        if seen:
-            yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
+    A task sees its texts in slices. The last row of a slice lists the words that the block
+    had not seen before, and ``first`` is the number of the first of them.
+    """
 
-    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    def __init__(self, most: int):
+        self.most, self.blocks, self.used, self.numbers = most, 0, 0, None
 
+    def __call__(self, texts: list[str | None]) -> tuple[list, list, list, list]:
+        if self.numbers is None or self.used > self.most:
+            self.blocks, self.used, self.numbers = self.blocks + 1, 0, defaultdict(count().__next__)
+        block, first, places = (TaskContext.get().partitionId() << 32) + self.blocks, len(self.numbers), []
+        for text in texts:
+            numbers = array("I", map(self.numbers.__getitem__, split(text or "")))
+            self.used += len(numbers)
+            places.append(pack(numbers))
+        rows = len(texts)
+        return [block] * rows, [first] * rows, [None] * (rows - 1) + [list(islice(self.numbers, first, None))], places
 
-def encode_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """The packed ids of each word."""
-    coder = WordCoder(ranks)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(ids=[coder.encode(w) for w in batch["word"]])
+def pack(numbers: array) -> bytes:
+    """Numbers compressed by byte rank, since most of them are small."""
+    return zlib.compress(np.frombuffer(numbers, np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
-    return words.mapInPandas(encode, "word string, n long, ids binary")
 
+def unpack(packed: bytes) -> list[int]:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel().tolist()
 
-class _Dictionary(dict):
-    """Known words' ids; others are encoded on demand."""
 
-    def __init__(self, words: dict[str, bytes], coder: WordCoder):
-        super().__init__(words)
-        self.coder = coder
+def encode_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """The packed ids of each row's word: block, number, ids. Each distinct word is encoded once."""
+    coder = WordCoder(ranks)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, ids = None, b""
+        for batch in batches:
+            coded = []
+            for word in batch.column(2).to_pylist():
+                if word != last:
+                    last, ids = word, coder.encode(word)
+                coded.append(ids)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(coded, pa.binary())], ["block", "number", "ids"])
 
-    def __missing__(self, word: str) -> bytes:
-        return self.coder.encode(word)
+    together = words.select("block", "number", "word").repartition("word").sortWithinPartitions("word")
+    return together.mapInArrow(encode, "block long, number long, ids binary")
 
 
-def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def encode_documents(documents: DataFrame, ranks: dict[bytes, int], block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per document: its other columns, and ids, the text's token ids packed as
     little-endian unsigned 32-bit integers.
 
-    A null text counts as empty and has no ids. Special tokens are ordinary text. Rows
-    are encoded one by one, so repeated rows and ids do no harm.
+    A null text counts as empty and has no ids. Special tokens are ordinary text. Repeated
+    rows and ids each keep their row, an empty table stays empty, and a column that is
+    already named ids is replaced.
     """
-    repeated = cut_lineage(count_words(documents).filter("n > 1"))
-    known = encode_words(most_frequent(repeated, DICTIONARY_WORDS), ranks).toPandas()
-    words, coder = dict(zip(known["word"], map(bytes, known["ids"]), strict=True)), WordCoder(ranks)
-
-    def encode(texts: list[str | None]) -> tuple[list[bytes]]:
-        ids = _Dictionary(words, coder).__getitem__
-        return ([b"".join(map(ids, split(t or ""))) for t in texts],)
-
-    return add_columns(documents, "text", "ids binary", encode)
+    spark = documents.sparkSession
+    documents = documents.drop("ids")
+    others = documents.drop("text").columns
+    numbered = add_columns(documents, "text", BLOCKS, _Numbering(block_words))
+    names = [f"c{i}" for i in range(len(others))]
+    numbered = numbered.toDF(*names, "block", "first", "words", "places")
+    path = new_workspace(spark, "words")
+    numbered.write.parquet(path)
+    blocks = spark.read.schema(numbered.schema).parquet(path)
+
+    words = blocks.select("block", "first", F.posexplode("words").alias("at", "word"))
+    coded = encode_words(words.withColumn("number", F.col("first") + F.col("at")), ranks)
+
+    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
+        order = np.argsort(words.column("number").to_numpy())
+        ids = words.column("ids").take(order).to_pylist().__getitem__
+        whole = [b"".join(map(ids, unpack(p.as_py()))) for p in texts.column("places")]
+        return texts.select(names).append_column("ids", pa.array(whole, pa.binary()))
+
+    whole = blocks.select(*names, "block", "places").groupBy("block").cogroup(coded.groupBy("block"))
+    encoded = whole.applyInArrow(assemble, StructType([*blocks.select(*names).schema, StructField("ids", BinaryType())]))
+    return encoded.toDF(*others, "ids")
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

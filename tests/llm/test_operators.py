@@ -246,7 +246,8 @@ def test_long_chains_of_links_are_one_component(spark):
     assert got == {i: 0 if i < 300 else i - i % 2 for i in [*order, *range(1_000, 1_100)]}
 
 
-def test_tokens_round_trip(spark, odd):
+@pytest.mark.parametrize("block", [bpe.BLOCK_WORDS, 2])
+def test_tokens_round_trip(spark, odd, empty, block):
     import tiktoken
 
     ranks = bpe.read_ranks(bpe.tokenizer_file(os.environ["TOKENIZER_DIR"]))
@@ -254,7 +255,14 @@ def test_tokens_round_trip(spark, odd):
     extra = table(spark, ["it's  a\ttest \n\n 12a_b", "x\x1cy \x85 ½ ²a", "<|endoftext|>"], [20, 21, 22])
     docs = odd.union(extra)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
-    for r in bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks).collect():
+    # Batches of two rows, so that a task has several blocks.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    encoded = bpe.encode_documents(docs.coalesce(2).withColumn("a.b", F.lit(1)).withColumn("ids", F.lit("old")), ranks, block)
+    rows = bpe.decode_documents(encoded, ranks).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in docs.collect()) and {r["a.b"] for r in rows} == {1}
+    assert bpe.decode_documents(bpe.encode_documents(empty, ranks), ranks).count() == 0
+    for r in rows:
         assert memoryview(r.ids).cast("I").tolist() == whole.encode_ordinary(texts[r.doc_id])
         assert r.text_bytes.decode() == texts[r.doc_id]
 
