@@ -39,7 +39,7 @@ ASCII_PATTERN = (
     r" ?[A-Za-z]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 )
 VOCABULARY = "byte_bpe_50k.tiktoken"
-BLOCK_WORDS = 5_000_000
+BLOCK_WORDS = 1_000_000
 BLOCKS = "block long, first long, words array<string>, places binary"
 ID_BYTES = 4
 
@@ -145,6 +145,9 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], block_words:
         order = np.argsort(words.column("number").to_numpy())
         ids = words.column("ids").take(order).to_pylist().__getitem__
         whole = [b"".join(map(ids, unpack(p.as_py()))) for p in texts.column("places")]
+        # The worker lives on for the next block, beside the memory that it needs.
+        del ids
+        pa.default_memory_pool().release_unused()
         return texts.select(names).append_column("ids", pa.array(whole, pa.binary()))
 
     whole = blocks.select(*names, "block", "places").groupBy("block").cogroup(coded.groupBy("block"))
