@@ -2,11 +2,12 @@
 
 Words repeat, so each distinct word is encoded once. Texts are cut into blocks of about
 ``BLOCK_WORDS`` pre-tokens. A block lists its distinct words, and every position in its
-texts is the number of a word in that list. The lists are exploded and one shuffle brings
-equal words together, sorted, where each distinct word is encoded. A second shuffle joins
-the ids back to their block, and the texts are put together by position.
+texts is the number of a word in that list. The lists are exploded by the words' hashes, and
+a shuffle brings equal words together, where each is encoded. A second shuffle joins the ids
+back to their block, and the texts are put together by position.
 
-A word has one row per block however often it occurs, so frequent words burden no task.
+A word is sent once per block however often it occurs, so frequent words burden no task.
+The texts themselves are stored once, bucketed by block, and wait there for their ids.
 Decoding joins the ids with the table of token bytes, which is as small as the vocabulary
 and goes to every task.
 """
@@ -16,11 +17,12 @@ from __future__ import annotations
 import base64
 import os
 import re
+import uuid
 import zlib
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import count, islice
+from collections.abc import Iterator, Sequence
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,10 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from chorus.llm.texts import add_columns, read_table
+from chorus.llm.texts import SLICE_ROWS, add_columns, columns_of, read_table
 from chorus.session import new_workspace
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,7 +43,8 @@ ASCII_PATTERN = (
 )
 VOCABULARY = "byte_bpe_50k.tiktoken"
 BLOCK_WORDS = 1_000_000
-BLOCKS = "block long, first long, words array<string>, places binary"
+BLOCKS = "block long, places binary, words array<struct<share int, numbers binary, words binary>>"
+WORD_END = b"\xff"
 ID_BYTES = 4
 
 
@@ -56,68 +60,125 @@ def split(text: str) -> list[str]:
 
 
 class WordCoder:
-    """Encodes single pre-tokens as packed ids: 4 bytes each, little-endian."""
+    """Encodes single pre-tokens, given as UTF-8, and remembers them."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self._encoding = None
+        self.encoding = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self.known = {}
 
-    def __getstate__(self) -> dict:
-        return {"ranks": self.ranks, "_encoding": None}
+    def __call__(self, word: bytes) -> list[int]:
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self.known[word] = self.encoding.encode_ordinary(word.decode())
+        return ids
 
-    def encode(self, word: str) -> bytes:
-        if self._encoding is None:
-            self._encoding = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
-        return b"".join(i.to_bytes(ID_BYTES, "little") for i in self._encoding.encode_ordinary(word))
 
+def pack(numbers: Sequence[int] | np.ndarray) -> bytes:
+    """Numbers compressed by byte rank, since most of them are small."""
+    return zlib.compress(np.asarray(numbers, np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
-class _Numbering:
-    """Numbers the distinct words of each block of texts, as the columns of ``BLOCKS``.
 
-    A task sees its texts in slices. The last row of a slice lists the words that the block
-    had not seen before, and ``first`` is the number of the first of them.
-    """
+def unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
 
-    def __init__(self, most: int):
-        self.most, self.blocks, self.used, self.numbers = most, 0, 0, None
 
-    def __call__(self, texts: list[str | None]) -> tuple[list, list, list, list]:
-        if self.numbers is None or self.used > self.most:
-            self.blocks, self.used, self.numbers = self.blocks + 1, 0, defaultdict(count().__next__)
-        block, first, places = (TaskContext.get().partitionId() << 32) + self.blocks, len(self.numbers), []
-        for text in texts:
-            numbers = array("I", map(self.numbers.__getitem__, split(text or "")))
-            self.used += len(numbers)
-            places.append(pack(numbers))
-        rows = len(texts)
-        return [block] * rows, [first] * rows, [None] * (rows - 1) + [list(islice(self.numbers, first, None))], places
+def word_lists(numbers: dict[str, int], shares: int) -> list[dict]:
+    """A block's distinct words and their numbers, in one list for each share of the hashes."""
+    lists = defaultdict(lambda: ([], []))
+    for word, number in numbers.items():
+        coded = word.encode()
+        of_share = lists[zlib.crc32(coded) % shares]
+        of_share[0].append(number)
+        of_share[1].append(coded)
+    return [
+        {"share": share, "numbers": pack(found), "words": zlib.compress(WORD_END.join(words), 1)}
+        for share, (found, words) in lists.items()
+    ]
 
 
-def pack(numbers: array) -> bytes:
-    """Numbers compressed by byte rank, since most of them are small."""
-    return zlib.compress(np.frombuffer(numbers, np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def number_words(texts: DataFrame, shares: int, block_words: int) -> DataFrame:
+    """The rows with the columns of ``BLOCKS`` in place of text, their last column.
 
-
-def unpack(packed: bytes) -> list[int]:
-    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel().tolist()
+    places holds the number of the word at each position, and the last row of a block its words.
+    """
+    others, new = texts.columns[:-1], StructType.fromDDL(BLOCKS)
+    kinds = [to_arrow_type(c.dataType) for c in new]
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS))
+        block, used, numbers = TaskContext.get().partitionId() << 32, 0, defaultdict(count().__next__)
+        part = next(parts, None)
+        while part is not None:
+            following = next(parts, None)
+            blocks, places, words = [], [], []
+            for row, text in enumerate(part.column(len(others)).to_pylist(), 1):
+                found = array("I", map(numbers.__getitem__, split(text or "")))
+                used += len(found)
+                blocks.append(block)
+                places.append(pack(found))
+                if used > block_words or (following is None and row == part.num_rows):
+                    words.append(word_lists(numbers, shares))
+                    block, used, numbers = block + 1, 0, defaultdict(count().__next__)
+                else:
+                    words.append(None)
+            added = map(pa.array, (blocks, places, words), kinds)
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *added], [*others, *new.names])
+            part = following
+
+    return texts.mapInArrow(number, StructType([*texts.schema.fields[:-1], *new.fields]))
+
+
+def stored_by_block(rows: DataFrame, buckets: int) -> DataFrame:
+    """The rows written to the shared work folder, bucketed by block, so that joins by block leave them in place.
+
+    The catalogue knows the table only until it is opened; its files stay.
+    """
+    spark = rows.sparkSession
+    path = new_workspace(spark, "words")
+    name = "words_" + uuid.uuid4().hex
+    rows.write.bucketBy(buckets, "block").option("path", path).saveAsTable(name, format="parquet")
+    stored = spark.table(name)
+    stored.schema
+    spark.sql(f"DROP TABLE {name}")
+    return stored
 
 
-def encode_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """The packed ids of each row's word: block, number, ids. Each distinct word is encoded once."""
-    coder = WordCoder(ranks)
+def encode_words(lists: DataFrame, ranks: dict[bytes, int], shares: int) -> DataFrame:
+    """Word lists with the words' ids: block, numbers, sizes (ids per word) and ids. Equal words meet in one task."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, ids = None, b""
+        coder = WordCoder(ranks)
         for batch in batches:
-            coded = []
-            for word in batch.column(2).to_pylist():
-                if word != last:
-                    last, ids = word, coder.encode(word)
-                coded.append(ids)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(coded, pa.binary())], ["block", "number", "ids"])
-
-    together = words.select("block", "number", "word").repartition("word").sortWithinPartitions("word")
-    return together.mapInArrow(encode, "block long, number long, ids binary")
+            sizes, ids = [], []
+            for packed in batch.column(2).to_pylist():
+                coded = [coder(word) for word in zlib.decompress(packed).split(WORD_END)]
+                sizes.append(pack([len(c) for c in coded]))
+                ids.append(pack([*chain.from_iterable(coded)]))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())], ["block", "numbers", "sizes", "ids"]
+            )
+
+    together = lists.repartitionById(shares, F.col("share")).select("block", "numbers", "words")
+    return together.mapInArrow(encode, "block long, numbers binary, sizes binary, ids binary")
+
+
+class BlockIds:
+    """The ids of a block's words, looked up by word number."""
+
+    def __init__(self, lists: pa.Table):
+        numbers, sizes, self.ids = (
+            np.concatenate([np.zeros(0, np.uint32), *map(unpack, lists.column(c).to_pylist())]) for c in ("numbers", "sizes", "ids")
+        )
+        self.sizes, self.starts = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
+        self.sizes[numbers] = sizes
+        self.starts[numbers] = np.cumsum(sizes, dtype=np.int64) - sizes
+
+    def __call__(self, places: bytes) -> bytes:
+        """The packed ids of a text: 4 bytes each, little-endian."""
+        words = unpack(places)
+        sizes = self.sizes[words]
+        before = np.cumsum(sizes) - sizes
+        return self.ids[np.repeat(self.starts[words] - before, sizes) + np.arange(sizes.sum())].astype("<u4").tobytes()
 
 
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int], block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -128,27 +189,19 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], block_words:
     rows and ids each keep their row, an empty table stays empty, and a column that is
     already named ids is replaced.
     """
-    spark = documents.sparkSession
     documents = documents.drop("ids")
     others = documents.drop("text").columns
-    numbered = add_columns(documents, "text", BLOCKS, _Numbering(block_words))
     names = [f"c{i}" for i in range(len(others))]
-    numbered = numbered.toDF(*names, "block", "first", "words", "places")
-    path = new_workspace(spark, "words")
-    numbered.write.parquet(path)
-    blocks = spark.read.schema(numbered.schema).parquet(path)
-
-    words = blocks.select("block", "first", F.posexplode("words").alias("at", "word"))
-    coded = encode_words(words.withColumn("number", F.col("first") + F.col("at")), ranks)
+    shares = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = documents.select(*columns_of(documents, "text"), "text").toDF(*names, "text")
+    blocks = stored_by_block(number_words(texts, shares, block_words), shares)
+    coded = encode_words(blocks.select("block", F.inline("words")), ranks, shares)
 
-    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        order = np.argsort(words.column("number").to_numpy())
-        ids = words.column("ids").take(order).to_pylist().__getitem__
-        whole = [b"".join(map(ids, unpack(p.as_py()))) for p in texts.column("places")]
+    def assemble(texts: pa.Table, lists: pa.Table) -> pa.Table:
+        whole = pa.array(map(BlockIds(lists), texts.column("places").to_pylist()), pa.binary())
         # The worker lives on for the next block, beside the memory that it needs.
-        del ids
         pa.default_memory_pool().release_unused()
-        return texts.select(names).append_column("ids", pa.array(whole, pa.binary()))
+        return texts.select(names).append_column("ids", whole)
 
     whole = blocks.select(*names, "block", "places").groupBy("block").cogroup(coded.groupBy("block"))
     encoded = whole.applyInArrow(assemble, StructType([*blocks.select(*names).schema, StructField("ids", BinaryType())]))
