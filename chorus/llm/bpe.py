@@ -43,7 +43,7 @@ ASCII_PATTERN = (
 )
 VOCABULARY = "byte_bpe_50k.tiktoken"
 BLOCK_WORDS = 1_000_000
-BLOCKS = "block long, places binary, words array<struct<share int, numbers binary, words binary>>"
+BLOCKS = "block long, places binary, words array<struct<share int, steps binary, words binary>>"
 WORD_END = b"\xff"
 ID_BYTES = 4
 
@@ -83,7 +83,7 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def word_lists(numbers: dict[str, int], shares: int) -> list[dict]:
-    """A block's distinct words and their numbers, in one list for each share of the hashes."""
+    """A block's distinct words, in one list for each share of the hashes, and the steps between their rising numbers."""
     lists = defaultdict(lambda: ([], []))
     for word, number in numbers.items():
         coded = word.encode()
@@ -91,7 +91,7 @@ def word_lists(numbers: dict[str, int], shares: int) -> list[dict]:
         of_share[0].append(number)
         of_share[1].append(coded)
     return [
-        {"share": share, "numbers": pack(found), "words": zlib.compress(WORD_END.join(words), 1)}
+        {"share": share, "steps": pack(np.diff(found, prepend=0)), "words": zlib.compress(WORD_END.join(words), 1)}
         for share, (found, words) in lists.items()
     ]
 
@@ -144,7 +144,7 @@ def stored_by_block(rows: DataFrame, buckets: int) -> DataFrame:
 
 
 def encode_words(lists: DataFrame, ranks: dict[bytes, int], shares: int) -> DataFrame:
-    """Word lists with the words' ids: block, numbers, sizes (ids per word) and ids. Equal words meet in one task."""
+    """Word lists with the words' ids: block, steps, sizes (ids per word) and ids. Equal words meet in one task."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = WordCoder(ranks)
@@ -155,20 +155,19 @@ def encode_words(lists: DataFrame, ranks: dict[bytes, int], shares: int) -> Data
                 sizes.append(pack([len(c) for c in coded]))
                 ids.append(pack([*chain.from_iterable(coded)]))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())], ["block", "numbers", "sizes", "ids"]
+                [*batch.columns[:2], pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())], ["block", "steps", "sizes", "ids"]
             )
 
-    together = lists.repartitionById(shares, F.col("share")).select("block", "numbers", "words")
-    return together.mapInArrow(encode, "block long, numbers binary, sizes binary, ids binary")
+    together = lists.repartitionById(shares, F.col("share")).select("block", "steps", "words")
+    return together.mapInArrow(encode, "block long, steps binary, sizes binary, ids binary")
 
 
 class BlockIds:
     """The ids of a block's words, looked up by word number."""
 
     def __init__(self, lists: pa.Table):
-        numbers, sizes, self.ids = (
-            np.concatenate([np.zeros(0, np.uint32), *map(unpack, lists.column(c).to_pylist())]) for c in ("numbers", "sizes", "ids")
-        )
+        steps, sizes, ids = ([np.zeros(0, np.uint32), *map(unpack, lists.column(c).to_pylist())] for c in ("steps", "sizes", "ids"))
+        numbers, sizes, self.ids = np.concatenate([*map(np.cumsum, steps)]), np.concatenate(sizes), np.concatenate(ids)
         self.sizes, self.starts = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
         self.sizes[numbers] = sizes
         self.starts[numbers] = np.cumsum(sizes, dtype=np.int64) - sizes
