@@ -42,7 +42,7 @@ ASCII_PATTERN = (
     r" ?[A-Za-z]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 )
 VOCABULARY = "byte_bpe_50k.tiktoken"
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 2_000_000
 BLOCKS = "block long, places binary, words array<struct<share int, steps binary, words binary>>"
 WORD_END = b"\xff"
 ID_BYTES = 4
