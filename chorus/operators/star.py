@@ -175,9 +175,12 @@ def fact_candidates(
     """Fact rows before ids and checks: one row per play x matching artist row x song row.
 
     Event columns named in ``keep`` (such as ``log_file``) are carried along.
+    The hash tables are built from the pairs. Left to itself, Spark may take the few
+    columns of a compressed log for small and broadcast all plays.
     """
     play_rows = plays(staging_events)
-    matched = play_rows.join(pair_matches(play_rows, artist, song, match), ["artist", "song"])
+    pairs = pair_matches(play_rows, artist, song, match).hint("shuffle_hash")
+    matched = play_rows.join(pairs, ["artist", "song"])
     return matched.select(
         epoch_ms_to_timestamp(F.col("ts")).alias("start_time"),
         F.col("userId").alias("user_id"),

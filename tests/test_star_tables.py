@@ -65,3 +65,9 @@ def test_a_load_moves_only_its_own_stored_keys(spark):
     assert [tuple(r) for r in stored.collect()] == [(3, 1)]
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_fact_never_broadcasts_the_plays(spark):
+    fact = star.fact_songplay(spark, data_dir("sf0.001")).select("artist_id")
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [artist" in plan and "BuildRight" in plan.split("ShuffledHashJoin [artist")[1].splitlines()[0]
