@@ -87,3 +87,15 @@ def test_files_staged_by_an_interrupted_run_are_staged_once(spark, tmp_path, mon
     loader.run(log, "again")
     assert loader.staged().count() == log.count()
     assert loader.pending(log).count() == 0
+
+
+def test_records_of_listed_files_are_not_shuffled(spark):
+    log = spark.range(9).selectExpr("id", "concat('f', id % 3) AS log_file")
+    files = spark.range(500).selectExpr("concat('f', id * 2) AS log_file").repartition(3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = inc.rows_of_files(log, files)
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.id for r in found.collect()) == [0, 2, 3, 5, 6, 8]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
