@@ -223,7 +223,7 @@ def start_plays_per_hour(
             (F.greatest(F.max("top").over(earlier), F.lit(prior).cast("long")) - F.lit(delay_ms)).alias("mark"),
         )
         marks = cut_lineage(marks)
-        plays = batch.where(_is_play()).select("log_file", "ts").join(marks.select("log_file", "mark"), "log_file")
+        plays = batch.where(_is_play()).select("log_file", "ts").join(F.broadcast(marks.select("log_file", "mark")), "log_file")
         late = F.col("mark").isNotNull() & (F.col("ts") < F.col("mark"))
         hour = (F.floor(F.col("ts") / F.lit(HOUR_MS)) * F.lit(HOUR_MS)).cast("long")
         counts = plays.where(~late).groupBy(hour.alias("hour_ms")).agg(F.count(F.lit(1)).alias("plays"))
