@@ -26,6 +26,7 @@ from chorus.functions.timeparts import epoch_ms_to_timestamp, utc_date
 from chorus.operators import sequence
 from chorus.operators import star as star_ops
 from chorus.operators.analytics import known_user_records
+from chorus.operators.replicas import placed
 from chorus.operators.sequence import SESSION_GAP_MS
 from chorus.session import cut_lineage
 from chorus.sources import json_records as jr
@@ -132,16 +133,23 @@ def start_songplay_append(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         events = staging_events_from_log(batch, keep=("log_file",))
         candidates = star_ops.fact_candidates(events, artist, song, keep=("log_file",))
-        candidates = cut_lineage(candidates.withColumn("start_date", F.to_date("start_time")))
-        first_file = candidates.groupBy(*keys).agg(F.min("log_file").alias("_first"))
-        fresh = candidates.join(first_file, keys).where(F.col("log_file") == F.col("_first")).drop("_first")
+        candidates = candidates.withColumn("start_date", F.to_date("start_time")).dropna(subset=keys)
+        candidates = cut_lineage(candidates)
+        # Few keys come in several files or are stored already, so these travel to the rows.
+        first, last = F.min("log_file").alias("_first"), F.max("log_file").alias("_last")
+        repeated = candidates.groupBy(*keys).agg(first, last).where(F.col("_first") < F.col("_last")).drop("_last")
+        met = candidates.join(placed(repeated), keys, "left")
+        fresh = met.where(F.col("_first").isNull() | (F.col("log_file") == F.col("_first"))).drop("_first")
         stored = _read_or_none(spark, out)
         top = None
         if stored is not None:
-            earlier = stored.where(F.col("batch_id") < batch_id)
+            dated = [*keys, "start_date"]
             dates = [r.start_date for r in candidates.select("start_date").distinct().collect()]
-            touched = earlier.where(F.col("start_date").isin(dates)).groupBy(*keys, "start_date").agg(F.min("log_file").alias("_stored"))
-            met = fresh.join(touched, [*keys, "start_date"], "left")
+            earlier = stored.where((F.col("batch_id") < batch_id) & F.col("start_date").isin(dates))
+            shared = [r.start_date for r in earlier.select("start_date").distinct().collect()]
+            due = candidates.where(F.col("start_date").isin(shared)).select(*dated).distinct()
+            touched = earlier.join(placed(due), dated, "left_semi").groupBy(*dated).agg(F.min("log_file").alias("_stored"))
+            met = fresh.join(placed(touched), dated, "left")
             fresh = met.where(F.col("_stored").isNull() | (F.col("_stored") >= F.col("log_file"))).drop("_stored")
         marks = _read_or_none(spark, id_marks)
         if marks is not None:
