@@ -71,3 +71,11 @@ def test_fact_never_broadcasts_the_plays(spark):
     fact = star.fact_songplay(spark, data_dir("sf0.001")).select("artist_id")
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin [artist" in plan and "BuildRight" in plan.split("ShuffledHashJoin [artist")[1].splitlines()[0]
+
+
+def test_stored_plays_are_left_out_before_they_are_matched(spark):
+    events, songs = star.staging_inputs(spark, data_dir("sf0.001"))
+    stored = spark.createDataFrame([(1, 1)], "user_id INT, session_id INT")
+    fact = star.ops.fact_candidates(events, star.ops.dim_artist(songs), star.ops.dim_song(songs), stored=stored)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Inner") < plan.index("LeftAnti")
