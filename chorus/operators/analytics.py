@@ -8,6 +8,8 @@ two-level aggregate over (group, value) pairs for the same reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +45,17 @@ def raw_plays(log: DataFrame) -> DataFrame:
     return known_user_records(log).where(is_play())
 
 
+def once_each(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named columns of the records, with copies of a record counted once.
+
+    The other columns are compared by a hash of their values and of which are null, so
+    that they need not be moved.
+    """
+    others = [c for c in records.columns if c not in columns]
+    rest = F.xxhash64(*others, *[F.col(c).isNull() for c in others]).alias("_rest")
+    return records.select(*columns, rest).distinct().drop("_rest")
+
+
 # Over the fact --------------------------------------------------------------
 
 
@@ -290,7 +303,8 @@ def new_users_per_week(log: DataFrame) -> DataFrame:
 
 def repeat_listens(log: DataFrame) -> DataFrame:
     """Songs played at least twice in one session, counting identical records once."""
-    distinct_plays = log.where(is_play() & (F.col("userId") != F.lit(""))).distinct()
+    known = log.where(is_play() & (F.col("userId") != F.lit("")))
+    distinct_plays = once_each(known, ["userId", "sessionId", "artist", "song", "ts"])
     per_song = distinct_plays.groupBy(
         user_id_int(F.col("userId")).alias("user_id"),
         F.col("sessionId").alias("session_id"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus.functions.timeparts import epoch_ms_to_timestamp, iso_week_monday
+from chorus.operators.analytics import once_each
 from chorus.operators.ranking import top_k_per_group
 from chorus.operators.sequence import HOUR_MS, next_times
 from chorus.operators.star import plays
@@ -69,7 +70,8 @@ def skip_rates(log: DataFrame) -> DataFrame:
     """
     known = plays(log).where(F.col("userId") != "")
     following = next_times(known.select("userId", "sessionId", "ts").distinct(), ["userId", "sessionId"], "ts")
-    judged = known.distinct().where(F.col("length").isNotNull()).join(following.where("next_ts is not null"), ["userId", "sessionId", "ts"])
+    records = once_each(known.where(F.col("length").isNotNull()), ["userId", "sessionId", "ts", "artist", "song", "length"])
+    judged = records.join(following.where("next_ts is not null"), ["userId", "sessionId", "ts"])
     skipped = F.col("next_ts") - F.col("ts") < _play_ms(F.col("length"))
     counts = judged.groupBy("artist", "song").agg(F.count("*").alias("judged"), F.count_if(skipped).alias("skipped"))
     return counts.withColumn("skip_rate", F.col("skipped") / F.col("judged"))

@@ -9,6 +9,7 @@ import pytest
 from comparison import assert_same_rows, data_dir
 from pyspark.sql import functions as F
 
+from chorus.operators.analytics import once_each
 from chorus.operators.corrections import song_name_corrections
 from chorus.operators.listening import peak_listeners, skip_rates, weekly_chart
 from chorus.plans import analytics as a
@@ -105,3 +106,9 @@ def test_corrections_equal_a_comparison_of_all_pairs(spark):
         want |= {(a_, t, *k, d, (logged + logged[:20]).count((a_, t))) for k, d in near.items() if d == least <= 2}
     got = [tuple(r) for r in song_name_corrections(log, catalogue).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_copies_of_a_record_count_once_and_nulls_tell_records_apart(spark):
+    rows = [(1, "x", None), (1, "x", None), (1, None, "x"), (2, None, None)]
+    records = spark.createDataFrame(rows, "ts INT, level STRING, gender STRING")
+    assert sorted(r.ts for r in once_each(records, ["ts"]).collect()) == [1, 1, 2]
