@@ -176,20 +176,38 @@ def appended_songplays(spark: SparkSession, out: str) -> DataFrame:
 def start_dedup(log: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass each distinct record on once, whatever order or batching copies arrive in.
 
-    The state keeps every distinct record seen, as exact de-duplication
-    without a lateness bound must; a RocksDB state store keeps it off the
-    JVM heap.
+    Records are compared by hash with their own batch and with the output of earlier ones,
+    whose hashes are stored beside them. Only records whose hash occurs again are moved and
+    compared in full; all others are written where they were read.
     """
-    writer = (
-        log.dropDuplicates(log.columns)
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    spark, columns = log.sparkSession, log.columns
+    row_hash = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        hashed = batch.withColumn("_hash", row_hash)
+        hashes = hashed.select("_hash")
+        stored = _read_or_none(spark, out)
+        if stored is not None:
+            span = batch.agg(F.min("ts"), F.max("ts")).first()
+            # Copies have equal times, so older files need not be read.
+            earlier = stored.where((F.col("batch_id") < batch_id) & (F.col("ts").isNull() | F.col("ts").between(*span)))
+            hashes = hashes.union(earlier.select("_hash"))
+        again = placed(hashes.repartition("_hash").groupBy("_hash").count().where("count > 1").select("_hash"))
+        doubtful = hashed.join(again, "_hash", "left_semi").select(*columns, "_hash").distinct()
+        if stored is not None:
+            doubtful = doubtful.subtract(earlier.join(again, "_hash", "left_semi").select(*columns, "_hash"))
+        fresh = hashed.join(again, "_hash", "left_anti").select(*columns, "_hash").union(doubtful)
+        fresh.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+
+    writer = log.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def distinct_records(spark: SparkSession, out: str) -> DataFrame:
+    """The records passed on by all batches."""
+    return spark.read.parquet(out).drop("_hash", "batch_id")
+
+
 # Hourly plays with a lateness bound ----------------------------------------------------------------
 
 LATE_DELAY_MS = 2 * 86_400_000

@@ -45,3 +45,12 @@ def test_a_file_in_parts_is_not_late_behind_itself(spark, landing, tmp_path):
         found.append((sorted(map(tuple, ls.hourly_plays(spark, out).collect())), ls.dropped_late_plays(spark, out)))
     assert found[0] == found[1]
     assert found[0][1] > 0
+
+
+def test_copies_pass_once_without_state(spark, landing, tmp_path):
+    expected = Counter(map(str, spark.read.parquet(*(f"{landing}/{n}" for n in range(3))).distinct().collect()))
+    for size in (1, 3):
+        out = str(tmp_path / f"out-{size}")
+        ls.run_to_end(ls.start_dedup(ls.log_stream(spark, landing, size), out, f"{out}-progress"))
+        assert Counter(map(str, ls.distinct_records(spark, out).collect())) == expected
+        assert not (tmp_path / f"out-{size}-progress" / "state").exists()
