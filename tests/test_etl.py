@@ -135,3 +135,12 @@ def test_counts_match_sql(spark, job, sql):
 
     folder = data_dir(SCALE)
     assert_same_rows(job(spark, folder), sql, folder)
+
+
+def test_staged_events_lie_together_by_session(spark):
+    wh = etl.new_warehouse(spark, "staged-order")
+    wh.ensure_schema()
+    log = listen_log(spark, data_dir(SCALE)).coalesce(1)
+    etl.load_staging_from_tables(wh, log, song_meta(spark, data_dir(SCALE)))
+    found = [(r.userId or 0, r.sessionId, r.ts) for r in wh.table("staging_events").coalesce(1).collect()]
+    assert found == sorted(found)
