@@ -99,3 +99,16 @@ def test_records_of_listed_files_are_not_shuffled(spark):
         assert sorted(r.id for r in found.collect()) == [0, 2, 3, 5, 6, 8]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_repeated_merge_ends_at_the_keys(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    wh = etl.new_warehouse(spark, "merge-test")
+    wh.reset_schema()
+    events, songs = etl.staging_events_from_log(listen_log(spark, folder)), etl.staging_songs_from_meta(song_meta(spark, folder))
+    candidates = inc.star_ops.fact_candidates(events, inc.star_ops.dim_artist(songs), inc.star_ops.dim_song(songs))
+    inc.merge_fact_by_key(wh, candidates.where("user_id % 2 = 0"))
+    inc.merge_fact_by_key(wh, candidates)
+    assert wh.count("songplay") == candidates.select(*inc.NATURAL_KEY).distinct().count()
+    monkeypatch.setattr(wh, "insert_append", lambda *_: pytest.fail("whole rows were merged again"))
+    inc.merge_fact_by_key(wh, candidates)
