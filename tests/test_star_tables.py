@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from comparison import assert_same_rows, data_dir
 
-from chorus.operators.star import already_stored
+from chorus.operators.star import already_stored, guard_against
 from chorus.plans import star
 
 
@@ -79,3 +79,15 @@ def test_stored_plays_are_left_out_before_they_are_matched(spark):
     fact = star.ops.fact_candidates(events, star.ops.dim_artist(songs), star.ops.dim_song(songs), stored=stored)
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Inner") < plan.index("LeftAnti")
+
+
+def test_many_stored_keys_leave_plays_in_place(spark):
+    # Made-up plays: one stored, one of the same hour, one of another hour, and one without a user.
+    rows = [(1, 1, 0), (1, 1, 5), (1, 1, 7_200_000), (None, 1, 0)]
+    batch = spark.createDataFrame(rows, "userId int, sessionId int, ts long")
+    stored = spark.sql("select 1 user_id, 1 session_id, timestamp_ntz'1970-01-01 00:00:00' start_time")
+    for limit in (0, None):
+        kept = guard_against(batch, stored, "event", limit)
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[1:], key=str)
+    plan = guard_against(batch, stored, "event", 0)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_hour" in plan
