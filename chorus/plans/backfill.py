@@ -2,21 +2,24 @@
 
 A play whose artist or title the catalogue did not know leaves no row in the fact. When a
 later delivery of songs brings the missing names, ``add_songs`` adds the rows that those
-plays gain. It looks only at plays that name an artist or title of the delivery, and adds
-what they should have and the stored fact lacks, so it can be repeated, also after a run
-that stopped between two tables.
+plays gain. It adds what the plays should have and the stored fact lacks, so it can be
+repeated, also after a run that stopped between two tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chorus.functions.timeparts import epoch_ms_to_timestamp
 from chorus.operators import star as star_ops
 from chorus.operators.replicas import placed
 from chorus.plans.catalog import Warehouse
 from chorus.plans.etl import new_warehouse, run_etl
 from chorus.plans.star import STAR_CTES_SQL
+from chorus.session import cut_lineage
 from chorus.sources.staging import staging_songs_from_meta
 from chorus.sources.tables import listen_log, song_meta
 from chorus.specs import ARTIST, SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS
@@ -25,19 +28,48 @@ from chorus.specs import ARTIST, SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS
 LATER_DELIVERY_YEAR = 2010
 
 
-def plays_naming(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Plays that name an artist or title of the songs, with all other plays of equal user, session and time.
+IDS = ["song_id", "artist_id"]
+PLAY_COLUMNS = ("start_time", "user_id", "level", "session_id", "location", "user_agent")
+
+
+def digest(rows: DataFrame, keys: list[str], columns: Sequence[Column | str]) -> DataFrame:
+    """How many rows each key has, with sums over hashes of their values; equal for equal rows in any order."""
+    value = F.xxhash64(*columns)
+    return rows.select(*keys, F.shiftright(value, 32).alias("_high"), value.bitwiseAND(0xFFFFFFFF).alias("_low")).groupBy(*keys).agg(
+        F.count("*").alias("_rows"), F.sum("_high").alias("_high"), F.sum("_low").alias("_low")
+    )
+
+
+def changed_ids(plays: DataFrame, pairs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Song and artist ids whose stored rows are not those that the plays should have, and whether there are any.
+
+    The plays are summed up by name and the stored rows by id, so neither are moved.
+    """
+    parts = ["_rows", "_high", "_low"]
+    by_name = digest(plays, ["artist", "song"], [epoch_ms_to_timestamp("ts"), "userId", "level", "sessionId", "location", "userAgent"])
+    due = by_name.join(pairs, ["artist", "song"]).groupBy(*IDS).agg(*[F.sum(c).alias(f"{c}_due") for c in parts])
+    met = due.join(digest(stored, IDS, PLAY_COLUMNS), IDS, "left")
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_due")) for c in parts]
+    return met.where(~(same[0] & same[1] & same[2])).select(*IDS, F.col("_rows").isNotNull().alias("_some"))
+
+
+def gained_rows(events: DataFrame, artist: DataFrame, song: DataFrame, stored: DataFrame) -> DataFrame:
+    """Fact rows that the plays should have and the stored fact lacks.
 
-    Such neighbours can have the same fact rows, so the stored rows of these keys belong to these plays alone.
+    Only plays of names whose rows changed are matched. Ids without any stored row gain all
+    of theirs, and the rest are compared with the stored rows of their ids.
     """
     plays = star_ops.plays(events)
-    names = placed(songs.select(F.col("artist_name").alias("artist")).distinct())
-    titles = placed(songs.select(F.col("title").alias("song")).distinct())
-    named = plays.join(names, "artist", "left_semi").select("userId", "sessionId", "ts")
-    named = named.union(plays.join(titles, "song", "left_semi").select("userId", "sessionId", "ts")).distinct()
-    keys = placed(named.toDF("_user", "_session", "_ts"))
-    same = F.col("userId").eqNullSafe(F.col("_user")) & (F.col("sessionId") == F.col("_session")) & (F.col("ts") == F.col("_ts"))
-    return plays.join(keys, same, "left_semi")
+    pairs = cut_lineage(star_ops.pair_matches(plays, artist, song))
+    changed = cut_lineage(changed_ids(plays, pairs, stored))
+    lacking = cut_lineage(pairs.join(changed, IDS).select("artist", "song", "artist_id", "song_id", "_some"))
+    # A hash of the names is short enough to go to the plays. It lets a few others through, which then match nothing.
+    names = placed(lacking.select(F.xxhash64("artist", "song").alias("_names")).distinct())
+    named = plays.join(names, F.xxhash64("artist", "song") == F.col("_names"), "left_semi")
+    due = star_ops.matched_rows(named, lacking, keep=["_some"])
+    some = due.where("_some").drop("_some")
+    compared = stored.join(placed(changed.where("_some").select(*IDS)), IDS, "left_semi").select(*some.columns)
+    return due.where("not _some").drop("_some").union(some.exceptAll(compared))
 
 
 def add_songs(wh: Warehouse, delivery: DataFrame) -> int | None:
@@ -50,12 +82,8 @@ def add_songs(wh: Warehouse, delivery: DataFrame) -> int | None:
     wh.insert_append(star_ops.dim_song(songs).subtract(wh.table(SONG)), SONG)
     wh.insert_append(star_ops.dim_artist(songs).subtract(wh.table(ARTIST)), ARTIST)
 
-    plays = plays_naming(wh.table(STAGING_EVENTS), songs)
-    due = star_ops.fact_candidates(plays, wh.table(ARTIST), wh.table(SONG))
-    keys = ["user_id", "session_id", "start_time"]
-    stored = wh.table(SONGPLAY).select(*due.columns).join(placed(due.select(*keys).distinct()), keys, "left_semi")
     top = wh.max_value(SONGPLAY, "songplay_id")
-    gained = due.exceptAll(stored.select(*due.columns))
+    gained = gained_rows(wh.table(STAGING_EVENTS), wh.table(ARTIST), wh.table(SONG), wh.table(SONGPLAY))
     wh.insert_append(star_ops.with_surrogate_id(gained, start=0 if top is None else top + 1), SONGPLAY)
     return top
 

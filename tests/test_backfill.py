@@ -32,3 +32,19 @@ def test_a_stopped_delivery_can_be_repeated(spark):
         assert_same_rows(wh.table("artist"), star.DIM_ARTIST_SQL, folder)
     ids = wh.table("songplay").agg(F.count("*"), F.countDistinct("songplay_id")).first()
     assert ids[0] == ids[1]
+
+
+def test_gained_rows_are_found_without_moving_all_plays(spark):
+    # Made-up plays: song S has all its rows, of T one is missing, U is new, and nobody knows V.
+    plays = [("S", 1), ("T", 2), ("T", 2), ("U", 3), ("V", 4)]
+    rows = [("NextSong", "A", s, ts, 7, "free", 1, "here", "phone") for s, ts in plays]
+    events = spark.createDataFrame(rows, "page string, artist string, song string, ts long, userId int, level string, sessionId int, location string, userAgent string")
+    artist = spark.createDataFrame([("a", "A")], "artist_id string, name string")
+    song = spark.createDataFrame([(s.lower(), s) for s in "STU"], "song_id string, title string")
+    due = etl.star_ops.fact_candidates(events, artist, song)
+    stored = due.where("song_id <> 'u'").dropDuplicates(["song_id"])
+    gained = backfill.gained_rows(events, artist, song, stored)
+    assert sorted(r.song_id for r in gained.collect()) == ["t", "u"]
+    plan = gained._jdf.queryExecution().optimizedPlan().toString()
+    assert "_names" in plan and plan.count("LeftSemi") >= 2
+    assert backfill.gained_rows(events, artist, song, due).isEmpty()
